@@ -1,0 +1,68 @@
+"""Merge rows into a keyed table stored as hash-bucket partitions.
+
+Without a transactional table format, an upsert rewrites only the buckets the
+new rows touch: the touched buckets are read (partition pruning keeps the rest
+unread), merged with the new rows, checkpointed to cut the lineage back to the
+files being replaced, and written with dynamic partition overwrite.  Merges
+are idempotent, so a replayed batch leaves the table unchanged.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from basketry.session import cut_lineage
+
+BUCKET = "_bucket"
+
+
+def bucket_of(key: str, buckets: int) -> F.Column:
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+
+
+def read_table(spark: SparkSession, table_dir: str) -> DataFrame | None:
+    """The stored table, or None when nothing was written yet."""
+    try:
+        return spark.read.parquet(table_dir)
+    except AnalysisException:
+        return None
+
+
+def merge_by_key(
+    spark: SparkSession,
+    table_dir: str,
+    rows: DataFrame,
+    key: str,
+    reduce_rows: Callable[[DataFrame], DataFrame],
+    buckets: int = 64,
+) -> None:
+    """Upsert ``rows`` into the table at ``table_dir``.
+
+    ``reduce_rows`` turns old and new rows of the touched buckets into one row
+    per key (for headers: the latest arrival).  It must be idempotent and
+    independent of row order.
+    """
+    new = rows.withColumn(BUCKET, bucket_of(key, buckets))
+    current = read_table(spark, table_dir)
+    if current is not None:
+        touched = new.select(BUCKET).distinct()
+        old = current.join(F.broadcast(touched), BUCKET, "left_semi").select(*new.columns)
+        both = old.unionByName(new)
+    else:
+        both = new
+    merged = reduce_rows(both.drop(BUCKET))
+    merged = cut_lineage(merged.withColumn(BUCKET, bucket_of(key, buckets)))
+    (
+        merged.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(BUCKET)
+        .parquet(table_dir)
+    )
+
+
+def read_merged(spark: SparkSession, table_dir: str) -> DataFrame:
+    return spark.read.parquet(table_dir).drop(BUCKET)
