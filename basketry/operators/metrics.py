@@ -8,7 +8,7 @@ group's own counts and the running totals, so no lag window is needed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry.functions.columns import safe_ratio
@@ -133,3 +133,76 @@ def regression_metrics(df: DataFrame, actual: str, predicted: str) -> DataFrame:
         F.sqrt("_mse").alias("rmse"),
         (F.lit(1.0) - F.try_divide(F.col("_mse"), F.when(F.col("_var") > 0, F.col("_var")))).alias("r2"),
     )
+
+
+def model_scores(scored: DataFrame, label: str = "label", score: str = "score", group: str = "model") -> DataFrame:
+    return scored.filter(F.col(label).isNotNull() & F.col(score).isNotNull()).select(
+        group, F.col(label).cast("int").alias("label"), F.col(score).cast("double").alias("score")
+    )
+
+
+def areas_by(scored: DataFrame, group: str = "model") -> DataFrame:
+    """Per group: n_pos, n_neg, ROC area, average precision and curve point counts.
+
+    ``scored`` has ``group``, ``label`` and ``score``.  The running totals are
+    bucketed per group, as in ``score_groups``.
+    """
+    groups = scored.groupBy(group, "score").agg(
+        F.count_if(F.col("label") == 1).cast("double").alias("tp"),
+        F.count_if(F.col("label") == 0).cast("double").alias("fp"),
+    )
+    d = rk.with_range_bucket(groups.withColumn("_neg", -F.col("score")), "_neg")
+    run = rk.running_totals(d, ["_neg"], ["tp", "fp"], group=group)
+    totals = Window.partitionBy(group)
+    P = F.sum("tp").over(totals)
+    N = F.sum("fp").over(totals)
+    terms = run.withColumn("_P", P).withColumn("_N", N)
+    roc_term = F.try_divide(F.col("fp") * (F.lit(2.0) * F.col("tp_cum") - F.col("tp")), F.lit(2.0) * F.col("_P") * F.col("_N"))
+    ap_term = F.try_divide(F.col("tp") * F.col("tp_cum"), F.col("_P") * (F.col("tp_cum") + F.col("fp_cum")))
+    return terms.groupBy(group).agg(
+        F.max("_P").cast("bigint").alias("n_pos"),
+        F.max("_N").cast("bigint").alias("n_neg"),
+        F.when((F.max("_P") > 0) & (F.max("_N") > 0), F.sum(roc_term)).alias("roc_auc"),
+        F.when(F.max("_P") > 0, F.sum(ap_term)).alias("average_precision"),
+        (F.count(F.lit(1)) + 1).cast("bigint").alias("roc_points"),
+        (F.count(F.lit(1)) + 1).cast("bigint").alias("pr_points"),
+    )
+
+
+def threshold_metrics_by(scored: DataFrame, group: str = "model") -> DataFrame:
+    """Per group: accuracy and class-1 precision, recall, F1 of ``prediction``."""
+    y, p = F.col("label").cast("int"), F.col("prediction").cast("int")
+    c = scored.groupBy(group).agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_if(y == p).alias("_ok"),
+        F.count_if((y == 1) & (p == 1)).alias("_tp"),
+        F.count_if(p == 1).alias("_pp"),
+        F.count_if(y == 1).alias("_ap"),
+    )
+    precision = safe_ratio("_tp", "_pp")
+    recall = safe_ratio("_tp", "_ap")
+    return c.select(
+        group,
+        safe_ratio("_ok", "n_rows").alias("accuracy"),
+        precision.alias("precision"),
+        recall.alias("recall"),
+        safe_ratio(F.lit(2.0) * precision * recall, precision + recall).alias("f1"),
+    )
+
+
+def regression_metrics_by(df: DataFrame, actual: str, predicted: str, group: str = "model") -> DataFrame:
+    rows = df.filter(F.col(actual).isNotNull() & F.col(predicted).isNotNull())
+    e = F.col(actual).cast("double") - F.col(predicted).cast("double")
+    agg = rows.groupBy(group).agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.avg(F.abs(e)).alias("mae"),
+        F.avg(e * e).alias("_mse"),
+        F.var_pop(F.col(actual).cast("double")).alias("_var"),
+    )
+    return agg.select(
+        group,
+        F.col("n_rows").cast("bigint"),
+        "mae",
+        F.sqrt("_mse").alias("rmse"),
+        (F.lit(1.0) - F.try_divide(F.col("_mse"), F.when(F.col("_var") > 0, F.col("_var")))).alias("r2"),
+    )

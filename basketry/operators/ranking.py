@@ -181,25 +181,32 @@ def stratified_quotas(sizes: dict, share: float) -> dict:
     return quotas
 
 
-def running_totals(df: DataFrame, order_cols: list[str], value_cols: list[str], suffix: str = "_cum") -> DataFrame:
-    """Inclusive running sums of ``value_cols`` in ``order_cols`` order.
+def running_totals(
+    df: DataFrame, order_cols: list[str], value_cols: list[str], suffix: str = "_cum", group: str | None = None
+) -> DataFrame:
+    """Inclusive running sums of ``value_cols`` in ``order_cols`` order (per ``group``).
 
     Like ``positions``: per-bucket totals (``df`` carries ``_b``) give each
     bucket's starting sums, and the window runs inside buckets only.
     """
-    totals = (
-        df.groupBy(BUCKET).agg(*[F.sum(v).alias(v) for v in value_cols]).collect()
-    )
-    offsets, acc = [], [0] * len(value_cols)
-    for r in sorted(totals, key=lambda r: r[BUCKET]):
-        offsets.append((r[BUCKET], *acc))
-        acc = [a + (r[v] or 0) for a, v in zip(acc, value_cols)]
+    gcols = ([group] if group else []) + [BUCKET]
+    totals = df.groupBy(*gcols).agg(*[F.sum(v).alias(v) for v in value_cols]).collect()
+    offsets, acc = [], {}
+    for r in sorted(totals, key=lambda r: ((str(r[group]) if group else ""), r[BUCKET])):
+        g = r[group] if group else None
+        run = acc.get(g, [0.0] * len(value_cols))
+        offsets.append(((g,) if group else ()) + (r[BUCKET], *[float(x) for x in run]))
+        acc[g] = [a + float(r[v] or 0) for a, v in zip(run, value_cols)]
     spark = df.sparkSession
-    schema = f"{BUCKET} int, " + ", ".join(f"_o_{v} double" for v in value_cols)
-    rows = [(b, *[float(x) for x in vals]) for b, *vals in offsets] or [(0, *[0.0] * len(value_cols))]
-    off = spark.createDataFrame(rows, schema)
-    w = Window.partitionBy(BUCKET).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0)
-    out = df.join(F.broadcast(off), BUCKET, "left")
+    gtype = [f.dataType.simpleString() for f in df.schema.fields if f.name == group] if group else []
+    schema = ", ".join(
+        ([f"{group} {gtype[0]}"] if group else []) + [f"{BUCKET} int"] + [f"_o_{v} double" for v in value_cols]
+    )
+    if not offsets:
+        offsets = [((None,) if group else ()) + (0, *[0.0] * len(value_cols))]
+    off = spark.createDataFrame(offsets, schema)
+    w = Window.partitionBy(*gcols).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0)
+    out = df.join(F.broadcast(off), gcols, "left")
     for v in value_cols:
         out = out.withColumn(v + suffix, F.col(f"_o_{v}") + F.sum(v).over(w))
     return out.drop(*[f"_o_{v}" for v in value_cols])
