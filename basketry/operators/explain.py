@@ -261,8 +261,6 @@ def kernel_shap(
     (row, coalition, background row) is one synthetic row scored by the model
     in Spark; the per-row regression runs in ``applyInPandas``.
     """
-    from pyspark.ml.functions import array_to_vector
-
     d = len(feature_names)
     masks = coalitions(d, n_coalitions, seed)
     full = np.vstack([np.zeros(d), np.ones(d), masks])
@@ -278,9 +276,7 @@ def kernel_shap(
         .select(
             "row_id",
             F.col("m.mask_id").alias("mask_id"),
-            array_to_vector(F.zip_with("features", F.zip_with("m.mask", "bg", lambda m, b: F.array(m, b)), pick)).alias(
-                "features"
-            ),
+            F.zip_with("features", F.zip_with("m.mask", "bg", lambda m, b: F.array(m, b)), pick).alias("features"),
         )
     )
     scored = predict(synth).groupBy("row_id", "mask_id").agg(F.avg("score").alias("v"))

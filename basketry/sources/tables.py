@@ -96,7 +96,7 @@ LANDING_SUMMARY = T.StructType(
 
 
 def land_inputs(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
-    """Write each input, typed and with NaN gaps as NULL, to ``out_dir/<name>``.
+    """Write each input, typed and with NaN gaps as NULL, to ``out_dir/<name>.parquet``.
 
     Returns one row per landed table with its row and column counts read back
     from the written files, and the NULL gap count for the order headers.
@@ -104,7 +104,7 @@ def land_inputs(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     rows = []
     for name in INPUTS:
         df = read_input(spark, data_dir, name)
-        target = f"{out_dir.rstrip('/')}/{name}"
+        target = table_path(out_dir, name)
         df.write.mode("overwrite").parquet(target)
         landed = spark.read.parquet(target)
         if "days_since_prior_order" in landed.columns:
