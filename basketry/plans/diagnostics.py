@@ -187,8 +187,13 @@ class TunedRegressor:
 
 
 def random_search_cv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every drawn setting of the regressor search with its mean fold error and rank."""
-    results, _ = TunedRegressor(StudyData(spark, data_dir)).search
+    """Every drawn setting of the regressor search with its mean fold error and rank.
+
+    The chosen setting is refitted on all training rows and saved with the study.
+    """
+    t = TunedRegressor(StudyData(spark, data_dir))
+    results, _ = t.search
+    t.model
     return se.results_frame(spark, results)
 
 

@@ -167,6 +167,13 @@ def pending_lines(spark: SparkSession, state: HistoryState) -> DataFrame:
     return lines.join(current_header_table(spark, state).select("order_id"), "order_id", "left_anti")
 
 
+def write_pending_report(spark: SparkSession, state: HistoryState) -> DataFrame:
+    """Write (overwrite) the side table of lines still waiting for their header."""
+    path = f"{state.root}/tables/pending_lines"
+    pending_lines(spark, state).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def stored_user_stats(spark: SparkSession, state: HistoryState) -> DataFrame:
     return read_merged(spark, state.user_stats).select(
         "user_id", "n_orders", "n_lines", "n_reordered", F.col("last_order_number").cast("int")
