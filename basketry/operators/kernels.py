@@ -2,8 +2,10 @@
 
 ``z(x) = sqrt(2/D) cos(x W + b)`` with ``W ~ N(0, 2 gamma)`` and
 ``b ~ U(0, 2 pi)`` makes ``z(x) . z(y)`` approximate ``exp(-gamma |x-y|^2)``.
-The map is a JVM expression over the feature array, so a linear MLlib model
-on ``z`` is a distributed, approximate kernel machine.  ``gamma`` defaults
+The map is a matrix product per Arrow batch (a pandas UDF over the feature
+array): as a column expression it would be d x D multiply-adds, too large for
+whole-stage code generation.  A linear MLlib model on ``z`` is then a
+distributed, approximate kernel machine.  ``gamma`` defaults
 to 1 / (d x Var(X)), the variance over every feature value.
 """
 
@@ -12,10 +14,14 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pandas as pd
 from pyspark.ml.classification import LinearSVC
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.functions import pandas_udf
+
+from basketry.session import model_rows
 
 
 def scale_gamma(df: DataFrame, d: int, features: str = "features") -> float:
@@ -37,26 +43,38 @@ class FourierMap:
         self.W = rng.normal(0.0, math.sqrt(2.0 * gamma), size=(d, n_components))
         self.b = rng.uniform(0.0, 2.0 * math.pi, size=n_components)
 
-    def exprs(self, features: str = "features") -> list[Column]:
-        x = [F.col(features)[j] for j in range(self.d)]
-        scale = math.sqrt(2.0 / self.D)
-        out = []
-        for k in range(self.D):
-            lin = F.lit(float(self.b[k]))
-            for j in range(self.d):
-                lin = lin + x[j] * F.lit(float(self.W[j, k]))
-            out.append(F.lit(scale) * F.cos(lin))
-        return out
+    def features(self, features: str = "features") -> Column:
+        """``z(x)`` of an array column, as an array column."""
+        W, b, scale = self.W, self.b, math.sqrt(2.0 / self.D)
+
+        @pandas_udf("array<double>")
+        def fourier(x: pd.Series) -> pd.Series:
+            X = np.stack(x.to_numpy()) if len(x) else np.zeros((0, W.shape[0]))
+            return pd.Series(list(scale * np.cos(X @ W + b)))
+
+        return fourier(F.col(features))
+
+    def linear(self, coef, intercept: float, features: str = "features") -> Column:
+        """``z(x) . coef + intercept`` of an array column, without materialising ``z``."""
+        W, b = self.W, self.b
+        w = math.sqrt(2.0 / self.D) * np.asarray(coef, dtype=float)
+
+        @pandas_udf("double")
+        def predict(x: pd.Series) -> pd.Series:
+            X = np.stack(x.to_numpy()) if len(x) else np.zeros((0, W.shape[0]))
+            return pd.Series(np.cos(X @ W + b) @ w + float(intercept))
+
+        return predict(F.col(features))
 
     def transform(self, df: DataFrame, keep: list[str], features: str = "features", out: str = "features") -> DataFrame:
-        return df.select(*keep, array_to_vector(F.array(*self.exprs(features))).alias(out))
+        return df.select(*keep, array_to_vector(self.features(features)).alias(out))
 
 
 def rbf_svm(train: DataFrame, d: int, C: float = 1.0, n_components: int = 200, seed: int = 42, gamma: float | None = None):
     """Fit a hinge-loss linear SVM on random Fourier features; returns (map, model)."""
     gamma = gamma or scale_gamma(train, d)
     fmap = FourierMap(d, gamma, n_components, seed)
-    rows = fmap.transform(train, ["label"])
+    rows = model_rows(fmap.transform(train, ["label"]))
     n = rows.count()
     model = LinearSVC(regParam=1.0 / (C * max(n, 1)), standardization=False, maxIter=500).fit(rows)
     return fmap, model
@@ -72,10 +90,10 @@ def rbf_svr(train: DataFrame, d: int, C: float = 5.0, epsilon: float = 1.0, n_co
     """
     gamma = scale_gamma(train, d)
     fmap = FourierMap(d, gamma, n_components, seed)
-    z = F.array(*fmap.exprs("features"))
-    up = train.select(F.concat(z, F.array(F.col("label") + F.lit(epsilon))).alias("a"), F.lit(1.0).alias("label"))
-    down = train.select(F.concat(z, F.array(F.col("label") - F.lit(epsilon))).alias("a"), F.lit(0.0).alias("label"))
-    rows = up.unionByName(down).select(array_to_vector("a").alias("features"), "label")
+    zt = model_rows(train.select(fmap.features("features").alias("z"), "label"))
+    up = zt.select(F.concat("z", F.array(F.col("label") + F.lit(epsilon))).alias("a"), F.lit(1.0).alias("label"))
+    down = zt.select(F.concat("z", F.array(F.col("label") - F.lit(epsilon))).alias("a"), F.lit(0.0).alias("label"))
+    rows = model_rows(up.unionByName(down).select(array_to_vector("a").alias("features"), "label"))
     n = rows.count()
     model = LinearSVC(regParam=1.0 / (C * max(n, 1)), maxIter=500).fit(rows)
     w = model.coefficients.toArray()
@@ -84,8 +102,4 @@ def rbf_svr(train: DataFrame, d: int, C: float = 5.0, epsilon: float = 1.0, n_co
 
 
 def linear_predict(fmap: FourierMap, df: DataFrame, keep: list[str], coef, intercept: float) -> DataFrame:
-    z = fmap.exprs("features")
-    pred = F.lit(float(intercept))
-    for k, c in enumerate(coef):
-        pred = pred + z[k] * F.lit(float(c))
-    return df.select(*keep, pred.alias("prediction"))
+    return df.select(*keep, fmap.linear(coef, intercept, "features").alias("prediction"))

@@ -11,7 +11,7 @@ from basketry.operators import datasets as ds
 from basketry.operators import features as fe
 from basketry.operators import history as hi
 from basketry.operators import sampling as sp
-from basketry.session import cut_lineage, row_counts
+from basketry.session import model_rows, row_counts
 from basketry.sources.tables import History
 
 
@@ -106,7 +106,7 @@ class StudyData:
         """Downsampled reorder rows (ratio 5, seed 42) with a stratified 80/20 ``split``."""
         base = self.reorder.persist(StorageLevel.MEMORY_AND_DISK)
         down = sp.downsample_negatives(base, ds.REORDER_LABEL, ["user_id", "product_id"], 5, 42)
-        out = cut_lineage(sp.stratified_split(down, ds.REORDER_LABEL, ["user_id", "product_id"], 0.2, 42))
+        out = model_rows(sp.stratified_split(down, ds.REORDER_LABEL, ["user_id", "product_id"], 0.2, 42))
         base.unpersist()
         return out
 
@@ -114,7 +114,7 @@ class StudyData:
     def next_split(self) -> DataFrame:
         """Next-order rows with a random 80/20 ``split`` (seed 42)."""
         base = self.next_order.persist(StorageLevel.MEMORY_AND_DISK)
-        out = cut_lineage(sp.random_split(base, ["user_id"], 0.2, 42))
+        out = model_rows(sp.random_split(base, ["user_id"], 0.2, 42))
         base.unpersist()
         return out
 
@@ -122,6 +122,6 @@ class StudyData:
     def next_holdout(self) -> DataFrame:
         """Next-order rows with ``split`` 'train' for the first 80% by user id, else 'holdout'."""
         base = self.next_order.persist(StorageLevel.MEMORY_AND_DISK)
-        out = cut_lineage(sp.ordered_holdout(base, "user_id", 0.8))
+        out = model_rows(sp.ordered_holdout(base, "user_id", 0.8))
         base.unpersist()
         return out

@@ -40,7 +40,7 @@ from basketry.plans.modeling import (
     TARGET,
     NextOrderSuite,
 )
-from basketry.session import cut_lineage, run_dir
+from basketry.session import model_rows, run_dir
 
 # Run budget of the registered tuning jobs: settings drawn and the share of
 # each setting's boosting rounds actually run (see the notes on limits).
@@ -89,7 +89,7 @@ class TunedClassifier:
 
     @cached_property
     def train(self) -> DataFrame:
-        return cut_lineage(sp.sample_rows(self.train_all, self.cap, 42, PAIR, "tune"))
+        return model_rows(sp.sample_rows(self.train_all, self.cap, 42, PAIR, "tune"))
 
     @cached_property
     def recipe(self) -> pp.Recipe:
@@ -101,7 +101,7 @@ class TunedClassifier:
     @cached_property
     def search(self) -> tuple[list[dict], dict]:
         folds = _stratified_folds(self.train.select(*PAIR, LABEL), LABEL)
-        rows = cut_lineage(self.rows(self.train).join(folds.select(*PAIR, "fold"), PAIR))
+        rows = model_rows(self.rows(self.train).join(folds.select(*PAIR, "fold"), PAIR))
 
         def fit_score(train, test, setting):
             n = train.count()
@@ -154,7 +154,7 @@ class TunedRegressor:
     @cached_property
     def search(self) -> tuple[list[dict], dict]:
         folds = sp.kfold_assign(self.train.select("user_id"), "user_id", 3)
-        rows = cut_lineage(self.rows(self.train).join(folds, "user_id"))
+        rows = model_rows(self.rows(self.train).join(folds, "user_id"))
 
         def fit_score(train, test, setting):
             n = train.count()
@@ -262,8 +262,8 @@ def linear_shap(spark: SparkSession, data_dir: str) -> DataFrame:
     return ex.linear_shap(rows, list(model.coefficients.toArray()), suite.sparse.feature_names())
 
 
-KERNEL_ROWS = 50
-KERNEL_BACKGROUND = 20
+KERNEL_ROWS = 200
+KERNEL_BACKGROUND = 200
 
 
 def kernel_shap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -302,8 +302,8 @@ def noise_robustness(spark: SparkSession, data_dir: str, sigma: float = 0.05) ->
 def learning_curve(spark: SparkSession, data_dir: str, fractions=(0.1, 0.3, 0.5, 1.0), cap: int = 300_000) -> DataFrame:
     """Validation MAE of the baseline regressor refitted on nested training prefixes."""
     suite = NextOrderSuite(StudyData(spark, data_dir))
-    train = cut_lineage(sp.sample_rows(suite.train, cap, 42, ["user_id"], "curve"))
-    ordered = cut_lineage(rk.positions(sp.hashed(train, 42, "curve_order", ["user_id"]), [rk.HASH, "user_id"]))
+    train = model_rows(sp.sample_rows(suite.train, cap, 42, ["user_id"], "curve"))
+    ordered = model_rows(rk.positions(sp.hashed(train, 42, "curve_order", ["user_id"]), [rk.HASH, "user_id"]))
     n = ordered.count()
     out = []
     for f in fractions:
@@ -358,8 +358,9 @@ def top_right_singular_vectors(G: np.ndarray, k: int = 2) -> np.ndarray:
 
 def svd_projection(s: StudyData) -> DataFrame:
     t = TunedClassifier(s)
-    sample = sp.balanced_sample(s.reorder.select(*PAIR, *REORDER_NUMERIC, *REORDER_CATEGORICAL, LABEL), LABEL, PAIR, 8000, 42)
-    rows = cut_lineage(t.recipe.transform_array(sample, [*PAIR, LABEL]))
+    cols = list(dict.fromkeys([*PAIR, *REORDER_NUMERIC, *REORDER_CATEGORICAL, LABEL]))
+    sample = sp.balanced_sample(s.reorder.select(*cols), LABEL, PAIR, 8000, 42)
+    rows = model_rows(t.recipe.transform_array(sample, [*PAIR, LABEL]))
     d = t.recipe.width
     V = top_right_singular_vectors(gram_matrix(rows, d), 2)
     x = F.col("features")
@@ -373,7 +374,7 @@ def truncated_svd(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rbf_svm(spark: SparkSession, data_dir: str) -> DataFrame:
     """RBF support vector classifier on the two-dimensional projection: rows with margin and class."""
-    pts = cut_lineage(svd_projection(StudyData(spark, data_dir)))
+    pts = model_rows(svd_projection(StudyData(spark, data_dir)))
     train = pts.select(F.array("x1", "x2").alias("features"), F.col(LABEL).cast("double").alias("label"))
     fmap, model = kn.rbf_svm(train, 2, C=1.0)
     scored = model.transform(fmap.transform(pts.select(*PAIR, LABEL, F.array("x1", "x2").alias("features")), [*PAIR, LABEL]))
@@ -384,7 +385,7 @@ def rbf_svm(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decision_surface(spark: SparkSession, data_dir: str, grid_n: int = 250) -> DataFrame:
     """Class of every point of a grid_n x grid_n grid for five classifiers fitted on the projection."""
-    pts = cut_lineage(svd_projection(StudyData(spark, data_dir)))
+    pts = model_rows(svd_projection(StudyData(spark, data_dir)))
     lo1, hi1, lo2, hi2, n = pts.agg(F.min("x1"), F.max("x1"), F.min("x2"), F.max("x2"), F.count(F.lit(1))).first()
     gx0, gx1, gy0, gy1 = lo1 - 1.0, hi1 + 1.0, lo2 - 1.0, hi2 + 1.0
     step_x = (gx1 - gx0) / (grid_n - 1)

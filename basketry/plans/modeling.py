@@ -22,7 +22,7 @@ from basketry.operators import neighbors as nb
 from basketry.operators import preprocess as pp
 from basketry.operators import sampling as sp
 from basketry.plans.context import StudyData
-from basketry.session import cut_lineage
+from basketry.session import model_rows
 
 log = logging.getLogger(__name__)
 
@@ -61,7 +61,7 @@ class ReorderSuite:
 
     @cached_property
     def heavy_train(self) -> DataFrame:
-        return cut_lineage(sp.sample_rows(self.train, self.heavy_cap, 42, PAIR, "heavy"))
+        return model_rows(sp.sample_rows(self.train, self.heavy_cap, 42, PAIR, "heavy"))
 
     @cached_property
     def sparse(self) -> pp.Recipe:
@@ -78,21 +78,21 @@ class ReorderSuite:
     @cached_property
     def sparse_train(self) -> tuple[DataFrame, float]:
         rows, total = md.balanced_weights(self._rows(self.sparse, self.train))
-        return cut_lineage(rows), total
+        return model_rows(rows), total
 
     @cached_property
     def dense_train(self) -> tuple[DataFrame, float]:
         rows, total = md.balanced_weights(self._rows(self.dense, self.heavy_train))
         rows = md.with_validation_indicator(rows, PAIR)
-        return cut_lineage(rows), total
+        return model_rows(rows), total
 
     @cached_property
     def sparse_val(self) -> DataFrame:
-        return cut_lineage(self._rows(self.sparse, self.val))
+        return model_rows(self._rows(self.sparse, self.val))
 
     @cached_property
     def dense_val(self) -> DataFrame:
-        return cut_lineage(self._rows(self.dense, self.val))
+        return model_rows(self._rows(self.dense, self.val))
 
     @cached_property
     def sizes(self) -> dict[str, int]:
@@ -158,19 +158,19 @@ class NextOrderSuite:
 
     @cached_property
     def sparse_train(self) -> DataFrame:
-        return cut_lineage(self._rows(self.sparse, self.train))
+        return model_rows(self._rows(self.sparse, self.train))
 
     @cached_property
     def dense_train(self) -> DataFrame:
-        return cut_lineage(md.with_validation_indicator(self._rows(self.dense, self.train), ["user_id"]))
+        return model_rows(md.with_validation_indicator(self._rows(self.dense, self.train), ["user_id"]))
 
     @cached_property
     def sparse_val(self) -> DataFrame:
-        return cut_lineage(self._rows(self.sparse, self.val))
+        return model_rows(self._rows(self.sparse, self.val))
 
     @cached_property
     def dense_val(self) -> DataFrame:
-        return cut_lineage(self._rows(self.dense, self.val))
+        return model_rows(self._rows(self.dense, self.val))
 
     @cached_property
     def sizes(self) -> dict[str, int]:
@@ -263,7 +263,7 @@ def classifier_scores(suite: ReorderSuite, names=md.CLASSIFIERS) -> tuple[DataFr
     parts, ok, failed = [], [], []
     for name in names:
         try:
-            sc = cut_lineage(suite.scores(name).withColumn("model", F.lit(name)))
+            sc = model_rows(suite.scores(name).withColumn("model", F.lit(name)))
             parts.append(sc)
             ok.append(name)
         except Exception as exc:
@@ -310,7 +310,7 @@ def regressor_leaderboard(spark: SparkSession, data_dir: str, names=md.REGRESSOR
     parts, ok = [], []
     for name in names:
         try:
-            parts.append(cut_lineage(suite.predictions(name).withColumn("model", F.lit(name))))
+            parts.append(model_rows(suite.predictions(name).withColumn("model", F.lit(name))))
             ok.append(name)
         except Exception as exc:
             log.warning("model %s failed and is left out: %s", name, exc)

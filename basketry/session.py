@@ -9,6 +9,10 @@ from pyspark.sql import functions as F
 
 # A side of a join is broadcast only when a count proves it is at most this many rows.
 BROADCAST_ROW_LIMIT = 2_000_000
+# Rows per partition of materialised model rows.  Iterative MLlib fits run one
+# Spark job per solver step or tree level over these rows, so their partition
+# count follows the row count, not the width of the shuffle that made them.
+MODEL_ROWS_PER_PARTITION = 250_000
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -46,6 +50,19 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def model_rows(df: DataFrame, rows_per_partition: int = MODEL_ROWS_PER_PARTITION) -> DataFrame:
+    """Materialise model rows like ``cut_lineage`` and size their partitions by row count.
+
+    Partitions are only merged (no shuffle): a few hundred rows spread over
+    dozens of partitions would make every boosting level or L-BFGS step pay
+    for dozens of tasks, while large inputs keep one partition per
+    ``rows_per_partition`` rows and so scale with the cluster.
+    """
+    out = cut_lineage(df)
+    want = max(1, -(-out.count() // rows_per_partition))
+    return out.coalesce(want) if want < out.rdd.getNumPartitions() else out
+
+
 def bounded_broadcast(df: DataFrame, n_rows: int, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Broadcast ``df`` when its known row count ``n_rows`` is at most ``max_rows``.
 
