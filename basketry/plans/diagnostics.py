@@ -42,10 +42,13 @@ from basketry.plans.modeling import (
 )
 from basketry.session import model_rows, run_dir
 
-# Run budget of the registered tuning jobs: settings drawn and the share of
-# each setting's boosting rounds actually run (see the notes on limits).
-TUNE_SETTINGS = 4
+# Settings drawn by each search, and the share of each setting's boosting
+# rounds actually run: a run budget, as every round is several Spark jobs.
+CLASSIFIER_SETTINGS = 20
+REGRESSOR_SETTINGS = 25
 TUNE_ROUNDS_SCALE = 0.1
+# (setting, fold) fits in flight at once.
+TUNE_PARALLELISM = 8
 TUNE_TRAIN_CAP = 250_000
 EXPLAIN_ROWS = 3000
 
@@ -80,7 +83,7 @@ def _stratified_folds(df: DataFrame, label: str, k: int = 3) -> DataFrame:
 class TunedClassifier:
     """Boosted trees for reorders tuned by random search on average precision."""
 
-    def __init__(self, s: StudyData, n_iter=TUNE_SETTINGS, rounds_scale=TUNE_ROUNDS_SCALE, cap=TUNE_TRAIN_CAP):
+    def __init__(self, s: StudyData, n_iter=CLASSIFIER_SETTINGS, rounds_scale=TUNE_ROUNDS_SCALE, cap=TUNE_TRAIN_CAP):
         self.s, self.n_iter, self.rounds_scale, self.cap = s, n_iter, rounds_scale, cap
         split = s.reorder_split
         self.train_all = split.filter(F.col("split") == "train")
@@ -111,7 +114,9 @@ class TunedClassifier:
             scored = model.transform(test).withColumn("score", vector_to_array("probability")[1])
             return _ap_of(scored)
 
-        return se.random_search(rows, "fold", self.n_iter, fit_score, True, rounds_scale=self.rounds_scale)
+        return se.random_search(
+            rows, "fold", self.n_iter, fit_score, True, rounds_scale=self.rounds_scale, parallelism=TUNE_PARALLELISM
+        )
 
     @cached_property
     def model(self) -> GBTClassificationModel:
@@ -137,7 +142,7 @@ class TunedClassifier:
 class TunedRegressor:
     """Boosted trees for days to next order tuned by random search on mean absolute error."""
 
-    def __init__(self, s: StudyData, n_iter=TUNE_SETTINGS, rounds_scale=TUNE_ROUNDS_SCALE):
+    def __init__(self, s: StudyData, n_iter=REGRESSOR_SETTINGS, rounds_scale=TUNE_ROUNDS_SCALE):
         self.s, self.n_iter, self.rounds_scale = s, n_iter, rounds_scale
         split = s.next_holdout
         self.train = split.filter(F.col("split") == "train")
@@ -163,7 +168,9 @@ class TunedRegressor:
             )
             return float(mt.regression_metrics(model.transform(test), "label", "prediction").first()["mae"])
 
-        return se.random_search(rows, "fold", self.n_iter, fit_score, False, rounds_scale=self.rounds_scale)
+        return se.random_search(
+            rows, "fold", self.n_iter, fit_score, False, rounds_scale=self.rounds_scale, parallelism=TUNE_PARALLELISM
+        )
 
     @cached_property
     def model(self) -> GBTRegressionModel:
