@@ -23,9 +23,11 @@ def duck(data_dir: str, sql: str):
     return con.execute(sql).df()
 
 
+# sf0.001 is a small slice of the tables; odd holds nulls, repeated rows and repeated keys.
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", names())
-def test_job_matches_reference_sql(spark, data_root, name):
-    data_dir = os.path.join(data_root, "sf0.001")
+def test_job_matches_reference_sql(spark, data_root, name, folder):
+    data_dir = os.path.join(data_root, folder)
     got = JOBS[name](spark, data_dir).toPandas()
     want = duck(data_dir, reference_sql(name))
     assert_same_rows(got, want)
