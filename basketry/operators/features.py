@@ -112,6 +112,10 @@ def user_features(lines_by_user: DataFrame) -> DataFrame:
 
     The mean gap is over lines (an order counts once per line).  The last
     order is the largest clipped order number, the smallest order id on a tie.
+    Orders are first folded per (user, clipped order number): sums and counts
+    add up, and the gap kept per level is the one of its smallest order id.
+    The order number is then unique per user, so every step is a hash
+    aggregate with fixed-width buffers, and all run on the user partitioning.
     """
     orders = lines_by_user.groupBy("user_id", "order_id").agg(
         F.count("product_id").alias("basket"),
@@ -122,12 +126,18 @@ def user_features(lines_by_user: DataFrame) -> DataFrame:
         F.max("days_since_prior_order").alias("gap"),
         F.max("order_number").alias("onum"),
     )
-    return orders.groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("user_total_orders"),
-        F.avg("basket").alias("user_avg_basket_size"),
+    levels = orders.groupBy("user_id", "onum").agg(
+        F.count(F.lit(1)).alias("n_orders"),
+        F.sum("basket").alias("basket"),
+        *[F.sum(c).alias(c) for c in ("r_sum", "r_cnt", "g_sum", "g_cnt")],
+        F.min_by("gap", "order_id").alias("gap"),
+    )
+    return levels.groupBy("user_id").agg(
+        F.sum("n_orders").alias("user_total_orders"),
+        (F.sum("basket") / F.sum("n_orders")).alias("user_avg_basket_size"),
         safe_ratio(F.sum("r_sum"), F.sum("r_cnt"), zero=None).alias("user_reorder_ratio"),
         safe_ratio(F.sum("g_sum"), F.sum("g_cnt"), zero=None).alias("user_mean_days_between_orders"),
-        F.max_by("gap", F.struct(F.col("onum"), -F.col("order_id"))).alias("user_last_order_recency"),
+        F.max_by("gap", "onum").alias("user_last_order_recency"),
     )
 
 
