@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from basketry.llm.word_table import WordTable, slices
+from basketry.llm.word_table import WordTable, per_text, slices, spread
 
 #: Rules made in one pass over a shard, the fewest uses of a rule, and the least share by which a pass must shorten.
 RULES_A_PASS, LEAST_USES, LEAST_GAIN = 4096, 8, 0.02
@@ -37,24 +37,30 @@ SHARDS = (
 )
 
 
-def compress(ids: np.ndarray, first_rule: int, most_rules: int) -> tuple[np.ndarray, np.ndarray]:
-    """Rules (pairs of symbols, numbered from ``first_rule``) and the symbols that are left.
+def compress(symbols: np.ndarray, first_rule: int, most_rules: int, uses: np.ndarray | None = None):
+    """Rules (pairs of symbols, numbered from ``first_rule``), the symbols left and their uses.
 
     A pass counts all pairs by hash, gives a new symbol to the most frequent ones and
-    replaces them from left to right.
+    replaces them from left to right.  ``uses`` tells how often each symbol occurs with the
+    one after it; a pair with 0 uses is a border that no rule crosses.
     """
-    symbols, rules = ids.astype(np.uint32), np.empty((0, 2), np.uint32)
+    symbols, rules = symbols.astype(np.uint32), np.empty((0, 2), np.uint32)
     while len(symbols) > 1 and len(rules) < most_rules:
         left, right = symbols[:-1], symbols[1:]
         bucket = (left * np.uint32(0x9E3779B1) ^ right * np.uint32(0x85EBCA6B)) >> np.uint32(32 - _BUCKETS)
-        owner = np.zeros((1 << _BUCKETS, 2), np.uint32)
-        owner[bucket, 0], owner[bucket, 1] = left, right  # pairs that share a bucket with the last one wait
-        owned = (owner[bucket, 0] == left) & (owner[bucket, 1] == right)
-        uses = np.bincount(bucket[owned], minlength=1 << _BUCKETS)
-        chosen = np.flatnonzero(uses >= LEAST_USES)
+        owner = np.zeros(1 << _BUCKETS, np.uint64)
+        pair = left.astype(np.uint64) << np.uint64(32) | right
+        owner[bucket] = pair  # pairs that share a bucket with the last one wait
+        owned = owner[bucket] == pair
+        if uses is None:
+            counts = np.bincount(bucket[owned], minlength=1 << _BUCKETS)
+        else:
+            owned &= uses[:-1] > 0
+            counts = np.bincount(bucket[owned], uses[:-1][owned], 1 << _BUCKETS)
+        chosen = np.flatnonzero(counts >= LEAST_USES)
         room = min(RULES_A_PASS, most_rules - len(rules))
         if len(chosen) > room:
-            chosen = chosen[np.argsort(-uses[chosen], kind="stable")[:room]]
+            chosen = chosen[np.argsort(-counts[chosen], kind="stable")[:room]]
         name = np.zeros(1 << _BUCKETS, np.uint32)
         name[chosen] = first_rule + len(rules) + np.arange(len(chosen), dtype=np.uint32)
         at = np.flatnonzero(owned & (name[bucket] > 0))
@@ -65,12 +71,40 @@ def compress(ids: np.ndarray, first_rule: int, most_rules: int) -> tuple[np.ndar
         since = np.arange(len(at)) - np.maximum.accumulate(np.where(run_start, np.arange(len(at)), 0))
         at = at[since % 2 == 0]
         gain = len(at) / len(symbols)
-        rules = np.concatenate([rules, owner[chosen]])
+        rules = np.concatenate([rules, np.stack([owner[chosen] >> np.uint64(32), owner[chosen] & np.uint64(2**32 - 1)], 1).astype(np.uint32)])
         symbols[at] = name[bucket[at]]
-        symbols = np.delete(symbols, at + 1)
+        stay = np.ones(len(symbols), bool)
+        stay[at + 1] = False
+        if uses is not None:
+            uses[at] = uses[at + 1]
+            uses = uses[stay]
+        symbols = symbols[stay]
         if gain < LEAST_GAIN:
             break
-    return rules, symbols
+    return rules, symbols, uses
+
+
+def compress_words(table: WordTable, numbers: np.ndarray, first_rule: int, most_rules: int) -> tuple[np.ndarray, np.ndarray]:
+    """Rules and symbols of a shard whose words have these numbers.
+
+    Pairs inside words come first and are counted once for each distinct word, times its
+    occurrences; then pairs over the whole shard.
+    """
+    occurs = np.bincount(numbers, minlength=len(table.lengths))
+    present = np.flatnonzero(occurs)
+    sizes = table.lengths[present]
+    ids = spread(table.ids, table.starts, table.lengths, present)
+    last = np.cumsum(sizes, dtype=np.int64)[sizes > 0] - 1
+    uses = np.repeat(occurs[present], sizes)
+    uses[last] = 0
+    rules, symbols, uses = compress(ids, first_rule, most_rules // 2, uses)
+    ends = np.flatnonzero(uses == 0) + 1
+    lengths, starts = np.zeros(len(occurs), np.int32), np.zeros(len(occurs), np.int64)
+    filled = present[sizes > 0]
+    lengths[filled], starts[filled] = np.diff(np.concatenate([[0], ends])), np.concatenate([[0], ends[:-1]])
+    stream = spread(symbols, starts, lengths, numbers)
+    more, stream, _ = compress(stream, first_rule + len(rules), most_rules - len(rules))
+    return np.concatenate([rules, more]), stream
 
 
 def expansion_lengths(rules: np.ndarray, first_rule: int) -> np.ndarray:
@@ -147,12 +181,13 @@ def _shards(batches: Iterator[pa.RecordBatch], definition, end_id: int) -> Itera
     schema = None
     for shard, part in enumerate(slices(batches)):
         texts = part.column(1).cast(pa.binary())
-        ids, lengths = table([[*(t.as_py() or b"").split(), _END] for t in texts])
-        rules, symbols = compress(ids, first_rule, most_rules)
+        numbers, n_words = table.number([[*(t.as_py() or b"").split(), _END] for t in texts])
+        lengths = per_text(table.lengths[numbers], n_words)
+        rules, symbols = compress_words(table, numbers, first_rule, most_rules)
         row = {
             "part": pa.array([TaskContext.get().partitionId()], pa.int32()),
             "shard": pa.array([shard], pa.int32()),
-            "n_tokens": pa.array([len(ids)], pa.int64()),
+            "n_tokens": pa.array([int(lengths.sum())], pa.int64()),
             "doc_ids": pa.array([part.column(0).to_pylist()], pa.list_(pa.int64())),
             "doc_tokens": pa.array([lengths], pa.list_(pa.int64())),
             "first_rule": pa.array([first_rule], pa.int32()),

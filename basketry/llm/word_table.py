@@ -18,45 +18,65 @@ KEPT_WORDS, SLICE_BYTES = 1_000_000, 4_000_000
 
 
 class _Index(dict):
-    """Numbers words as they are first met."""
+    """Numbers words as they are first met and lists the new ones."""
+
+    def __init__(self):
+        self.new: list = []
 
     def __missing__(self, word):
         self[word] = number = len(self)
+        self.new.append(word)
         return number
 
 
 class WordTable:
-    """``encode`` gives the ids of each of a list of new words."""
+    """Numbers the words of texts; ``encode`` gives the ids of each of a list of new words."""
 
     def __init__(self, encode: Callable[[list], Iterable]):
         self.encode = encode
         self._clear()
 
     def _clear(self) -> None:
-        self.index, self.known = _Index(), 0
+        self.index = _Index()
         self.ids = np.empty(0, np.int32)
         self.starts = np.empty(0, np.int64)
-        self.lengths = np.empty(0, np.int64)
+        self.lengths = np.empty(0, np.int32)
 
-    def __call__(self, texts: list[list]) -> tuple[np.ndarray, np.ndarray]:
-        """All ids of texts given as lists of words, and the number of ids of each text."""
+    def number(self, texts: list[list]) -> tuple[np.ndarray, np.ndarray]:
+        """Numbers of all words of texts given as lists of words, and the words of each text."""
         if len(self.index) > KEPT_WORDS:
             self._clear()
         n_words = np.array([len(t) for t in texts], np.int64)
-        words = chain.from_iterable(texts)
-        codes = np.fromiter(map(self.index.__getitem__, words), np.int64, int(n_words.sum()))
-        if len(self.index) > self.known:
-            new = [list(x) for x in self.encode(list(self.index)[self.known :])]
-            lengths = np.array([len(x) for x in new], np.int64)
-            self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(lengths) - lengths])
+        numbers = np.fromiter(map(self.index.__getitem__, chain.from_iterable(texts)), np.int32, int(n_words.sum()))
+        if self.index.new:
+            new = [list(x) for x in self.encode(self.index.new)]
+            lengths = np.array([len(x) for x in new], np.int32)
+            starts = len(self.ids) + np.cumsum(lengths, dtype=np.int64) - lengths
+            self.starts = np.concatenate([self.starts, starts])
             self.lengths = np.concatenate([self.lengths, lengths])
-            self.ids = np.concatenate([self.ids, np.array([i for x in new for i in x], np.int32)])
-            self.known = len(self.index)
-        lengths = self.lengths[codes]
-        ends = np.cumsum(lengths)
-        at = np.arange(int(ends[-1]) if len(ends) else 0) + np.repeat(self.starts[codes] - ends + lengths, lengths)
-        bounds = np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(n_words)])]
-        return self.ids[at], np.diff(bounds)
+            self.ids = np.concatenate([self.ids, np.array(list(chain.from_iterable(new)), np.int32)])
+            self.index.new = []
+        return numbers, n_words
+
+    def __call__(self, texts: list[list]) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of the texts in a row, and the number of ids of each text."""
+        numbers, n_words = self.number(texts)
+        return spread(self.ids, self.starts, self.lengths, numbers), per_text(self.lengths[numbers], n_words)
+
+
+def spread(pool: np.ndarray, starts: np.ndarray, lengths: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+    """The runs of ``pool`` that ``numbers`` name, in a row."""
+    sizes = lengths[numbers]
+    ends = np.cumsum(sizes, dtype=np.int32)
+    shift = starts[numbers].astype(np.int32) - ends + sizes
+    at = np.repeat(shift, sizes)
+    at += np.arange(len(at), dtype=np.int32)
+    return pool[at]
+
+
+def per_text(sizes: np.ndarray, n_words: np.ndarray) -> np.ndarray:
+    """Sum of the words' sizes for each text."""
+    return np.diff(np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])[np.concatenate([[0], np.cumsum(n_words)])])
 
 
 def slices(batches: Iterator[pa.RecordBatch], text: int = 1) -> Iterator[pa.RecordBatch]:
