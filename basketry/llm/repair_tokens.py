@@ -28,7 +28,7 @@ from basketry.llm.word_table import WordTable, per_text, slices, spread
 
 #: Rules made in one pass over a shard, the fewest uses of a rule, and the least share by which a pass must shorten.
 RULES_A_PASS, LEAST_USES, LEAST_GAIN = 4096, 8, 0.02
-_BUCKETS = 20
+_BUCKETS = 18
 _END = b" "  # no word has a space
 
 SHARDS = (
@@ -126,14 +126,16 @@ class Shard:
         self.symbols = np.frombuffer(row["symbols"], kind)
         self.sizes = np.frombuffer(row["expansions"], "<u4")
 
-    def all_ids(self) -> bytes:
+    def all_ids(self) -> np.ndarray:
         """All ids as little-endian 32-bit numbers."""
-        known = {int(s): int(s).to_bytes(4, "little") for s in np.unique(self.symbols) if s < self.first_rule}
-        for s in {x for pair in self.rules for x in pair if x < self.first_rule}:
-            known[s] = s.to_bytes(4, "little")
-        for i, (a, b) in enumerate(self.rules):
-            known[self.first_rule + i] = known[a] + known[b]
-        return b"".join(map(known.__getitem__, self.symbols.tolist()))
+        terminals = np.arange(self.first_rule, dtype="<u4")
+        expanded: list[bytes] = []
+        for a, b in self.rules:
+            left = expanded[a - self.first_rule] if a >= self.first_rule else a.to_bytes(4, "little")
+            expanded.append(left + (expanded[b - self.first_rule] if b >= self.first_rule else b.to_bytes(4, "little")))
+        pool = np.concatenate([terminals, np.frombuffer(b"".join(expanded), "<u4")])
+        lengths = np.concatenate([np.ones(self.first_rule, np.int32), self.sizes.astype(np.int32)])
+        return spread(pool, np.cumsum(lengths, dtype=np.int64) - lengths, lengths, self.symbols)
 
     def read(self, start: int, stop: int) -> list[int]:
         """The ids from ``start`` to ``stop``; only rules that reach into the range are expanded."""
@@ -161,17 +163,49 @@ class Shard:
         return out
 
 
-@functools.cache
-def _tokenizer(definition: str, end_id: int) -> tuple[WordTable, int]:
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer = Tokenizer.from_str(definition)
+class _Encoder:
+    """Encodes single words; runs of plain letters take a short cut through the tokenizer's model.
 
-    def encode(words: list[bytes]) -> list[list[int]]:
-        found = tokenizer.encode_batch_fast([w.decode() for w in words if w != _END], add_special_tokens=False)
-        ids = iter(found)
-        return [[end_id] if w == _END else next(ids).ids for w in words]
+    The short cut is taken when the tokenizer lowers letters and hands a run of them to its
+    model in one piece, and the same for the marks in ``MARKS`` after such a run.
+    """
 
-    return WordTable(encode), max(tokenizer.get_vocab_size(), end_id + 1)
+    LETTERS, MARKS = "abcdefghijklmnopqrstuvwxyz", ".,"
+
+    def __init__(self, definition: str, end_id: int):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self.tokenizer = t = Tokenizer.from_str(definition)
+        self.size, self.model, self.end = max(t.get_vocab_size(), end_id + 1), t.model, [end_id]
+        pieces = lambda x: [p for p, _ in t.pre_tokenizer.pre_tokenize_str(t.normalizer.normalize_str(x))]
+        plain = bool(t.normalizer and t.pre_tokenizer) and pieces(self.LETTERS.upper()) == [self.LETTERS]
+        marks = [m for m in self.MARKS if plain and pieces("z" + m) == ["z", m]]
+        self.plain, self.marks = plain, {ord(m): self._ids(m) for m in marks}
+
+    def _ids(self, piece: str) -> list[int]:
+        return [t.id for t in self.model.tokenize(piece)]
+
+    def __call__(self, words: list[bytes]) -> list[list[int]]:
+        out, rest = [], []
+        for n, w in enumerate(words):
+            if self.plain and w.isalpha():
+                out.append(self._ids(w.lower().decode()))
+            elif w[-1] in self.marks and w[:-1].isalpha():
+                out.append(self._ids(w[:-1].lower().decode()) + self.marks[w[-1]])
+            elif w == _END:
+                out.append(self.end)
+            else:
+                out.append(None)
+                rest.append(n)
+        found = self.tokenizer.encode_batch_fast([words[n].decode() for n in rest], add_special_tokens=False)
+        for n, e in zip(rest, found, strict=True):
+            out[n] = e.ids
+        return out
+
+
+@functools.cache
+def _tokenizer(definition: str, end_id: int) -> tuple[WordTable, int]:
+    encoder = _Encoder(definition, end_id)
+    return WordTable(encoder), encoder.size
 
 
 def _shards(batches: Iterator[pa.RecordBatch], definition, end_id: int) -> Iterator[pa.RecordBatch]:
@@ -216,10 +250,10 @@ def write_token_files(docs: DataFrame, tokenizer_json: str, path: str, end_id: i
 def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row in batch.to_pylist():
-            ids = memoryview(Shard(row).all_ids())
+            ids = Shard(row).all_ids()
             ends = np.cumsum(np.array(row["doc_tokens"], np.int64)).tolist()
             starts = [0, *ends[:-1]]
-            sums = [zlib.crc32(ids[4 * a : 4 * b]) for a, b in zip(starts, ends, strict=True)]
+            sums = [zlib.crc32(ids[a:b]) for a, b in zip(starts, ends, strict=True)]
             columns = [
                 pa.array(row["doc_ids"], pa.int64()),
                 pa.array([row["before"] + a for a in starts], pa.int64()),

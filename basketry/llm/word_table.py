@@ -13,8 +13,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-#: Distinct words that a worker remembers, and bytes of text that it encodes at a time.
-KEPT_WORDS, SLICE_BYTES = 1_000_000, 4_000_000
+#: Distinct words that a worker remembers, uses that keep a word when they are too many,
+#: and bytes of text encoded at a time.
+KEPT_WORDS, KEEPING_USES, SLICE_BYTES = 1_000_000, 3, 4_000_000
 
 
 class _Index(dict):
@@ -41,11 +42,23 @@ class WordTable:
         self.ids = np.empty(0, np.int32)
         self.starts = np.empty(0, np.int64)
         self.lengths = np.empty(0, np.int32)
+        self.uses = np.empty(0, np.int64)
+
+    def _forget(self) -> None:
+        """Keep only the words that were used often."""
+        words, often = list(self.index), np.flatnonzero(self.uses >= KEEPING_USES)
+        if len(often) > KEPT_WORDS // 2:
+            return self._clear()
+        self.ids = spread(self.ids, self.starts, self.lengths, often)
+        self.lengths, self.uses = self.lengths[often], self.uses[often]
+        self.starts = np.cumsum(self.lengths, dtype=np.int64) - self.lengths
+        self.index = _Index()
+        self.index.update((words[i], n) for n, i in enumerate(often.tolist()))
 
     def number(self, texts: list[list]) -> tuple[np.ndarray, np.ndarray]:
         """Numbers of all words of texts given as lists of words, and the words of each text."""
         if len(self.index) > KEPT_WORDS:
-            self._clear()
+            self._forget()
         n_words = np.array([len(t) for t in texts], np.int64)
         numbers = np.fromiter(map(self.index.__getitem__, chain.from_iterable(texts)), np.int32, int(n_words.sum()))
         if self.index.new:
@@ -55,7 +68,9 @@ class WordTable:
             self.starts = np.concatenate([self.starts, starts])
             self.lengths = np.concatenate([self.lengths, lengths])
             self.ids = np.concatenate([self.ids, np.array(list(chain.from_iterable(new)), np.int32)])
+            self.uses = np.concatenate([self.uses, np.zeros(len(new), np.int64)])
             self.index.new = []
+        self.uses += np.bincount(numbers, minlength=len(self.uses))
         return numbers, n_words
 
     def __call__(self, texts: list[list]) -> tuple[np.ndarray, np.ndarray]:
