@@ -78,7 +78,7 @@ def find_candidates(text: Column) -> Column:
     assigned = F.transform(
         find_spans(text, ASSIGNED),
         lambda s: let(
-            F.regexp_extract(s["value"], rf"({VALUE}+)$", 1),
+            F.regexp_extract(s["value"], rf"[:=]\s{{0,3}}[\"']?({VALUE}+)$", 1),
             lambda v: F.struct((s["end"] - F.length(v)).alias("start"), s["end"].alias("end"), v.alias("value")),
         ),
     )

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry.llm.text import count_words
-from basketry.session import cut_lineage
+from basketry.session import bounded_broadcast, cut_lineage
 
 GOLDEN = 0.6180339887498949
 #: Words of a slot, and the number of slots below which slots hold fewer words.
@@ -122,7 +122,7 @@ def schedule(rows: DataFrame, targets: DataFrame) -> DataFrame:
     words = max(1, min(BLOCK_WORDS, total // LEAST_SLOTS))
     plan = cut_lineage(slots(targets, -(-total // words)))
     per_source = plan.groupBy(F.col("source").alias("_s")).agg(F.count(F.lit(1)).alias("_slots"))
-    blocks = targets.join(per_source, F.col("source").eqNullSafe(F.col("_s"))).select(
+    blocks = bounded_broadcast(targets, targets.count()).join(per_source, F.col("source").eqNullSafe(F.col("_s"))).select(
         F.col("source").alias("_src"),
         "source_size",
         F.floor("target").alias("_take"),
@@ -132,7 +132,7 @@ def schedule(rows: DataFrame, targets: DataFrame) -> DataFrame:
     placed = _with_offsets(
         rows.withColumn("_in", F.sum("size").over(inside) - F.col("size")), _range_offsets(rows, F.sum("size"))
     ).withColumn("_at", F.col("_before") + F.col("_in"))
-    passes = placed.join(blocks, F.col("source").eqNullSafe(F.col("_src"))).withColumn(
+    passes = placed.join(bounded_broadcast(blocks, targets.count()), F.col("source").eqNullSafe(F.col("_src"))).withColumn(
         "_pass", F.explode(F.sequence(F.lit(0), F.floor((F.col("_take") - 1) / F.col("source_size"))))
     )
     spans = (
@@ -177,7 +177,7 @@ def taken_words(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), max_rep
     )
     taken = F.coalesce("_got", F.lit(0)).cast("long")
     sources = targets.select(F.col("source").alias("_src"), "source_size", "target")
-    return got.join(sources, F.col("source").eqNullSafe(F.col("_src"))).select(
+    return got.join(bounded_broadcast(sources, sources.count()), F.col("source").eqNullSafe(F.col("_src"))).select(
         "doc_id",
         "source",
         "size",
@@ -206,5 +206,5 @@ def mixed_documents(
     table = cut_lineage(table)
     copies = F.when(F.col("_key") <= F.col("_cut"), F.col("_most")).otherwise(F.col("_least"))
     keyed = docs.select(F.struct("*").alias("_row"), "source", order_key(seed).alias("_key"))
-    chosen = keyed.join(table, F.col("source").eqNullSafe(F.col("_s")))
+    chosen = keyed.join(bounded_broadcast(table, table.count()), F.col("source").eqNullSafe(F.col("_s")))
     return chosen.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), copies))).select("_row.*")
