@@ -205,7 +205,7 @@ class _Encoder:
 @functools.cache
 def _tokenizer(definition: str, end_id: int) -> tuple[WordTable, int]:
     encoder = _Encoder(definition, end_id)
-    return WordTable(encoder), encoder.size
+    return WordTable(encoder, kept_words=900_000), encoder.size
 
 
 def _shards(batches: Iterator[pa.RecordBatch], definition, end_id: int) -> Iterator[pa.RecordBatch]:

@@ -29,6 +29,8 @@ from basketry.llm.word_table import WordTable, slices
 SPACE = "▁"
 #: Weight of reading a character as bytes: more than any piece.
 FALLBACK = 1e6
+#: Pairs of pieces whose border is remembered.
+MOST_BORDERS = 300_000
 NORMAL, UNKNOWN, USER_DEFINED, BYTE = 1, 2, 4, 6
 UNIGRAM = 1
 
@@ -109,6 +111,8 @@ class Transducer:
                     border = last << 32 | arc[0]
                     stands = borders.get(border)
                     if stands is None:
+                        if len(borders) > MOST_BORDERS:
+                            borders.clear()
                         stands = borders[border] = self._stands(last, arc[0])
                     if not stands:
                         continue  # infinite weight

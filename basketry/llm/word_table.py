@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 
 #: Distinct words that a worker remembers, uses that keep a word when they are too many,
 #: and bytes of text encoded at a time.
-KEPT_WORDS, KEEPING_USES, SLICE_BYTES = 1_000_000, 3, 4_000_000
+KEPT_WORDS, KEEPING_USES, SLICE_BYTES = 300_000, 3, 4_000_000
 
 
 class _Index(dict):
@@ -33,8 +33,8 @@ class _Index(dict):
 class WordTable:
     """Numbers the words of texts; ``encode`` gives the ids of each of a list of new words."""
 
-    def __init__(self, encode: Callable[[list], Iterable]):
-        self.encode = encode
+    def __init__(self, encode: Callable[[list], Iterable], kept_words: int = KEPT_WORDS):
+        self.encode, self.kept_words = encode, kept_words
         self._clear()
 
     def _clear(self) -> None:
@@ -47,7 +47,7 @@ class WordTable:
     def _forget(self) -> None:
         """Keep only the words that were used often."""
         words, often = list(self.index), np.flatnonzero(self.uses >= KEEPING_USES)
-        if len(often) > KEPT_WORDS // 2:
+        if len(often) > self.kept_words // 2:
             return self._clear()
         self.ids = spread(self.ids, self.starts, self.lengths, often)
         self.lengths, self.uses = self.lengths[often], self.uses[often]
@@ -57,7 +57,7 @@ class WordTable:
 
     def number(self, texts: list[list]) -> tuple[np.ndarray, np.ndarray]:
         """Numbers of all words of texts given as lists of words, and the words of each text."""
-        if len(self.index) > KEPT_WORDS:
+        if len(self.index) > self.kept_words:
             self._forget()
         n_words = np.array([len(t) for t in texts], np.int64)
         numbers = np.fromiter(map(self.index.__getitem__, chain.from_iterable(texts)), np.int32, int(n_words.sum()))
