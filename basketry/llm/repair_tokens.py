@@ -178,6 +178,7 @@ class _Encoder:
         self.size, self.model, self.end = max(t.get_vocab_size(), end_id + 1), t.model, [end_id]
         pieces = lambda x: [p for p, _ in t.pre_tokenizer.pre_tokenize_str(t.normalizer.normalize_str(x))]
         plain = bool(t.normalizer and t.pre_tokenizer) and pieces(self.LETTERS.upper()) == [self.LETTERS]
+        self._ids = functools.lru_cache(200_000)(self._ids)  # the same letters come with and without marks
         marks = [m for m in self.MARKS if plain and pieces("z" + m) == ["z", m]]
         self.plain, self.marks = plain, {ord(m): self._ids(m) for m in marks}
 
@@ -205,7 +206,7 @@ class _Encoder:
 @functools.cache
 def _tokenizer(definition: str, end_id: int) -> tuple[WordTable, int]:
     encoder = _Encoder(definition, end_id)
-    return WordTable(encoder, kept_words=900_000), encoder.size
+    return WordTable(encoder, kept_words=1_300_000), encoder.size
 
 
 def _shards(batches: Iterator[pa.RecordBatch], definition, end_id: int) -> Iterator[pa.RecordBatch]:
