@@ -214,30 +214,30 @@ def shap_summary(attributions: DataFrame) -> DataFrame:
     return agg.withColumn("rank", F.row_number().over(w).cast("int"))
 
 
-def coalitions(d: int, n_samples: int, seed: int = 42) -> np.ndarray:
-    """Feature coalitions (0/1 masks) and their Shapley-kernel weights.
+def coalitions(d: int, n_samples: int, seed: int = 42) -> tuple[np.ndarray, np.ndarray]:
+    """Feature coalitions (0/1 masks) and the weight of each in the regression.
 
-    All masks of each size are enumerated while they fit the budget (small
-    sizes and their complements first); the rest are sampled.
+    All masks of a size are listed while they fit the budget, smallest and largest
+    sizes first, each with its Shapley-kernel weight.  For the other sizes masks are
+    drawn in proportion to that weight with their complements, so every draw stands for an equal share of
+    what these sizes weigh together.
     """
     rng = np.random.default_rng(seed)
-    masks = []
-    sizes = list(range(1, d))
-    for s in sorted(sizes, key=lambda s: min(s, d - s)):
-        count = math.comb(d, s)
-        if len(masks) + count <= n_samples:
-            for c in combinations(range(d), s):
-                m = np.zeros(d)
-                m[list(c)] = 1
-                masks.append(m)
-        else:
-            while len(masks) < n_samples:
-                k = rng.integers(1, d)
-                m = np.zeros(d)
-                m[rng.choice(d, size=k, replace=False)] = 1
-                masks.append(m)
-            break
-    return np.array(masks) if masks else np.zeros((0, d))
+    masks, weights = [], []
+    left = sorted(range(1, d), key=lambda s: min(s, d - s))
+    while left and len(masks) + math.comb(d, left[0]) <= n_samples:
+        s = left.pop(0)
+        for c in combinations(range(d), s):
+            masks.append(np.isin(np.arange(d), c).astype(float))
+            weights.append(kernel_weight(d, s))
+    draws = n_samples - len(masks)
+    if left and draws > 0:
+        of_size = np.array([kernel_weight(d, s) * math.comb(d, s) for s in left])
+        for s in rng.choice(left, size=-(-draws // 2), p=of_size / of_size.sum()):
+            drawn = np.isin(np.arange(d), rng.choice(d, size=s, replace=False)).astype(float)
+            masks += [drawn, 1 - drawn]  # errors of a mask and its complement cancel in part
+        weights += [of_size.sum() / draws] * draws
+    return np.array(masks[: len(weights)]).reshape(-1, d), np.array(weights)
 
 
 def kernel_weight(d: int, s: int) -> float:
@@ -262,7 +262,7 @@ def kernel_shap(
     in Spark; the per-row regression runs in ``applyInPandas``.
     """
     d = len(feature_names)
-    masks = coalitions(d, n_coalitions, seed)
+    masks, weights = coalitions(d, n_coalitions, seed)
     full = np.vstack([np.zeros(d), np.ones(d), masks])
     mask_lit = F.array(
         *[F.struct(F.lit(i).alias("mask_id"), F.array(*[F.lit(float(v)) for v in m]).alias("mask")) for i, m in enumerate(full)]
@@ -288,7 +288,7 @@ def kernel_shap(
         ids = [i for i in range(2, len(masks_np)) if i in v.index]
         Z = masks_np[ids]
         y = v.loc[ids].to_numpy() - f0
-        w = np.array([kernel_weight(d, int(z.sum())) for z in Z])
+        w = weights[np.array(ids) - 2]
         # Enforce sum(phi) = f1 - f0 by eliminating the last coefficient.
         A = Z[:, :-1] - Z[:, [-1]]
         b = y - Z[:, -1] * (f1 - f0)

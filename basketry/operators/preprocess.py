@@ -50,15 +50,35 @@ def column_roles(df: DataFrame, target: str, force_categorical=()) -> list[tuple
 
 
 def numeric_medians(df: DataFrame, cols: list[str], approx: bool = False) -> dict[str, float | None]:
-    """Exact medians (mean of the two middle values) of non-null values."""
+    """Medians (mean of the two middle values) of non-null values, exact unless ``approx``.
+
+    A first pass brackets each median between two approximate quantiles; the second counts
+    what lies below and gathers only the values strictly inside, a few in ten thousand.
+    """
     if not cols:
         return {}
-    agg = [
-        (F.percentile_approx(F.col(c).cast("double"), 0.5, 100000) if approx else F.median(F.col(c).cast("double"))).alias(c)
-        for c in cols
-    ]
-    row = df.agg(*agg).first()
-    return {c: (None if row[c] is None else float(row[c])) for c in cols}
+    x = {c: F.col(c).cast("double") for c in cols}
+    probs = [0.5] if approx else [0.4999, 0.5001]
+    first = df.agg(*[F.percentile_approx(x[c], probs, 100_000) for c in cols], *[F.count(x[c]) for c in cols]).first()
+    quantiles, counts = dict(zip(cols, first[: len(cols)])), dict(zip(cols, first[len(cols) :]))
+    out = {c: (q[0] if q else None) for c, q in quantiles.items()}
+    open_ = [c for c in cols if counts[c] and quantiles[c][0] != quantiles[c][-1]]
+    if not open_:
+        return out
+    parts = []
+    for c in open_:
+        low, high = quantiles[c]
+        inside = F.when((x[c] > low) & (x[c] < high), x[c])
+        parts.append(F.struct(F.count_if(x[c] < low), F.count_if(x[c] == low), F.sort_array(F.collect_list(inside))))
+    for c, (below, ties, inside) in zip(open_, df.agg(*parts).first()):
+        low, high = quantiles[c]
+
+        def at(rank: int) -> float:
+            i = rank - below - ties
+            return low if i < 0 else inside[i] if i < len(inside) else high
+
+        out[c] = (at((counts[c] - 1) // 2) + at(counts[c] // 2)) / 2
+    return out
 
 
 def category_modes(df: DataFrame, cols: list[str]) -> dict[str, tuple]:

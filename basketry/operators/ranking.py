@@ -49,6 +49,8 @@ def with_range_bucket(df: DataFrame, col: str, n_buckets: int = 256, rel_error:
     probs = [i / n_buckets for i in range(1, n_buckets)]
     tmp = df.withColumn(x, F.col(col).cast("double"))
     qs = tmp.approxQuantile(x, probs, rel_error) if probs else []
+    if not qs:  # no values: nothing to balance
+        return df.withColumn(BUCKET, F.lit(0))
     splits = [-math.inf] + sorted(set(q for q in qs if q is not None and not math.isnan(q))) + [math.inf]
     out = Bucketizer(splits=splits, inputCol=x, outputCol=f"{BUCKET}_d", handleInvalid="keep").transform(tmp)
     return out.withColumn(BUCKET, F.col(f"{BUCKET}_d").cast("int")).drop(x, f"{BUCKET}_d")

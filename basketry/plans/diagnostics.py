@@ -42,11 +42,9 @@ from basketry.plans.modeling import (
 )
 from basketry.session import model_rows, run_dir
 
-# Settings drawn by each search, and the share of each setting's boosting
-# rounds actually run: a run budget, as every round is several Spark jobs.
+# Settings drawn by each search.
 CLASSIFIER_SETTINGS = 20
 REGRESSOR_SETTINGS = 25
-TUNE_ROUNDS_SCALE = 0.1
 # (setting, fold) fits in flight at once.
 TUNE_PARALLELISM = 8
 TUNE_TRAIN_CAP = 250_000
@@ -83,12 +81,12 @@ def _stratified_folds(df: DataFrame, label: str, k: int = 3) -> DataFrame:
 class TunedClassifier:
     """Boosted trees for reorders tuned by random search on average precision."""
 
-    def __init__(self, s: StudyData, n_iter=CLASSIFIER_SETTINGS, rounds_scale=TUNE_ROUNDS_SCALE, cap=TUNE_TRAIN_CAP):
-        self.s, self.n_iter, self.rounds_scale, self.cap = s, n_iter, rounds_scale, cap
+    def __init__(self, s: StudyData, n_iter=CLASSIFIER_SETTINGS, cap=TUNE_TRAIN_CAP):
+        self.s, self.n_iter, self.cap = s, n_iter, cap
         split = s.reorder_split
         self.train_all = split.filter(F.col("split") == "train")
         self.val = split.filter(F.col("split") == "validation")
-        self.home = run_dir(s.spark, "tuned_classifier", _stable_id(s.data_dir, n_iter, rounds_scale, cap))
+        self.home = run_dir(s.spark, "tuned_classifier", _stable_id(s.data_dir, n_iter, cap))
 
     @cached_property
     def train(self) -> DataFrame:
@@ -115,7 +113,7 @@ class TunedClassifier:
             return _ap_of(scored)
 
         return se.random_search(
-            rows, "fold", self.n_iter, fit_score, True, rounds_scale=self.rounds_scale, parallelism=TUNE_PARALLELISM
+            rows, "fold", self.n_iter, fit_score, True, parallelism=TUNE_PARALLELISM
         )
 
     @cached_property
@@ -142,12 +140,12 @@ class TunedClassifier:
 class TunedRegressor:
     """Boosted trees for days to next order tuned by random search on mean absolute error."""
 
-    def __init__(self, s: StudyData, n_iter=REGRESSOR_SETTINGS, rounds_scale=TUNE_ROUNDS_SCALE):
-        self.s, self.n_iter, self.rounds_scale = s, n_iter, rounds_scale
+    def __init__(self, s: StudyData, n_iter=REGRESSOR_SETTINGS):
+        self.s, self.n_iter = s, n_iter
         split = s.next_holdout
         self.train = split.filter(F.col("split") == "train")
         self.holdout = split.filter(F.col("split") == "holdout")
-        self.home = run_dir(s.spark, "tuned_regressor", _stable_id(s.data_dir, n_iter, rounds_scale))
+        self.home = run_dir(s.spark, "tuned_regressor", _stable_id(s.data_dir, n_iter))
 
     @cached_property
     def recipe(self) -> pp.Recipe:
@@ -169,7 +167,7 @@ class TunedRegressor:
             return float(mt.regression_metrics(model.transform(test), "label", "prediction").first()["mae"])
 
         return se.random_search(
-            rows, "fold", self.n_iter, fit_score, False, rounds_scale=self.rounds_scale, parallelism=TUNE_PARALLELISM
+            rows, "fold", self.n_iter, fit_score, False, parallelism=TUNE_PARALLELISM
         )
 
     @cached_property

@@ -17,7 +17,7 @@ from basketry.operators import history as hi
 from basketry.operators import profile as pf
 from basketry.operators.upsert import merge_by_key, read_merged
 from basketry.plans.context import StudyData
-from basketry.session import run_dir
+from basketry.session import row_counts, run_dir
 from basketry.sources.schemas import HEADER_COLUMNS
 from basketry.sources.tables import land_inputs, read_input
 
@@ -183,19 +183,16 @@ def export_study_datasets(s: StudyData, out_dir: str) -> DataFrame:
     """Write header CSV folders of the feature tables and datasets; read each back."""
     from basketry.sources.csv_io import read_csv_folder, write_csv_folder
 
-    rows = []
-    for name, attr in EXPORTS.items():
-        df = getattr(s, attr)
-        path = f"{out_dir}/{name}"
-        write_csv_folder(df, path)
-        back = read_csv_folder(s.spark, path, df.schema)
-        rows.append(back.select(F.lit(name).alias("dataset"), F.lit(len(df.columns)).alias("columns")))
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
-    return out.groupBy("dataset").agg(
-        F.count(F.lit(1)).cast("bigint").alias("rows"), F.first("columns").cast("int").alias("columns")
-    )
+    datasets = {name: getattr(s, attr) for name, attr in EXPORTS.items()}
+    back = {}
+    for name, df in datasets.items():
+        write_csv_folder(df, f"{out_dir}/{name}")
+        back[name] = read_csv_folder(s.spark, f"{out_dir}/{name}", df.schema)
+    wanted, got = row_counts(datasets), row_counts(back)
+    if got != wanted:
+        raise RuntimeError(f"exported rows {got} differ from the datasets' rows {wanted}")
+    report = [(name, got[name], len(df.columns)) for name, df in datasets.items()]
+    return s.spark.createDataFrame(report, "dataset string, rows bigint, columns int")
 
 
 def export_datasets(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

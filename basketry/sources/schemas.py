@@ -60,11 +60,8 @@ INPUTS: dict[str, T.StructType] = {
     "order_products_train": ORDER_LINES,
 }
 
-# Columns a delivered file must carry; arrival stamps are optional on batch inputs.
-REQUIRED: dict[str, list[str]] = {
-    name: [f.name for f in schema.fields if f.name != "ingested_at"]
-    for name, schema in INPUTS.items()
-}
+# Columns a delivered file must carry: without an arrival stamp the latest row is unknown.
+REQUIRED: dict[str, list[str]] = {name: [f.name for f in schema.fields] for name, schema in INPUTS.items()}
 
 HEADER_COLUMNS = [f.name for f in ORDER_HEADERS.fields]
 LINE_COLUMNS = [f.name for f in ORDER_LINES.fields]

@@ -106,3 +106,19 @@ def test_ridge_and_lasso_slopes(spark):
     assert ridge.coefficients[0] == pytest.approx(0.843137, abs=1e-5)
     lasso = md.regressor("lasso_regression", 4, alpha=0.5).fit(df)
     assert lasso.coefficients[0] == pytest.approx(0.82, abs=1e-4)
+
+
+@pytest.mark.parametrize(
+    "values", [[3.0], [1.0, 2.0], [5.0, 1.0, 9.0], [7.0] * 40 + [1.0, 8.0], [None, 2.0, None, 4.0], [None], list(map(float, range(30_001))), [0.5 * i for i in range(30_000)]]
+)
+def test_medians_are_exact(spark, values):
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    known = sorted(v for v in values if v is not None)
+    want = (known[(len(known) - 1) // 2] + known[len(known) // 2]) / 2 if known else None
+    assert pp.numeric_medians(df, ["v"]) == {"v": want}
+
+
+def test_areas_of_an_empty_table_are_null(spark):
+    empty = spark.createDataFrame([], "label int, score double")
+    assert mt.roc_auc(empty).first().roc_auc is None
+    assert mt.average_precision(empty).first().average_precision is None
