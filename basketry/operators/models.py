@@ -8,6 +8,8 @@ normalisation (its loss is a weighted mean, the study's a weighted sum) and
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
     GBTClassifier,
@@ -158,6 +160,16 @@ def regressor(name: str, n_rows: int, y_std: float = 1.0, seed: int = 42, **kw):
     raise KeyError(name)
 
 
+def naive_bayes_score(model, class_rows: dict[float, int]) -> F.Column:
+    """Class-1 probability of a two-class naive Bayes model whose priors are the class shares.
+
+    MLlib smooths the priors too; the margin is corrected by the difference.
+    """
+    raw, smoothed = vector_to_array("rawPrediction"), model.pi.toArray()
+    log_odds = math.log(class_rows[1.0] / class_rows[0.0]) - float(smoothed[1] - smoothed[0])
+    return 1 / (1 + F.exp(raw[0] - raw[1] - log_odds))
+
+
 def score_column(scored: DataFrame) -> tuple[F.Column, str]:
     """Class-1 probability, else the class-1 margin, else the prediction."""
     if "probability" in scored.columns:

@@ -130,6 +130,10 @@ class ReorderSuite:
             val = self.dense_val if name in md.HEAVY_CLASSIFIERS else self.sparse_val
             scored = model.transform(val)
             score, source = md.score_column(scored)
+            if name == "bernoulli_nb":
+                counts = self.sparse_train[0].groupBy("label").count().collect()
+                if len(counts) == 2:
+                    score = md.naive_bayes_score(model.stages[-1], {r["label"]: r["count"] for r in counts})
             out = scored.select(*PAIR, "label", score.alias("score"), F.lit(source).alias("source"))
         return out.withColumn("prediction", prediction_of(name, F.col("score")))
 

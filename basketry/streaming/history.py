@@ -75,6 +75,8 @@ def refresh_user_stats(spark: SparkSession, state: HistoryState, users: DataFram
     users = users.select("user_id").distinct()
     hdr = headers.drop(BUCKET).join(users, "user_id", "left_semi")
     fresh = user_stats_of(lines.drop(BUCKET).join(hdr.select("order_id"), "order_id", "left_semi"), hdr)
+    # A user who has lost all lines gets a row without any, which replaces the old one.
+    fresh = users.join(fresh, "user_id", "left").fillna(0, ["n_orders", "n_lines", "n_reordered"])
     fresh = fresh.withColumn("_version", F.lit(time.time_ns()))
     merge_by_key(spark, state.user_stats, fresh, "user_id", _latest_stats, BUCKETS)
 
@@ -175,6 +177,6 @@ def write_pending_report(spark: SparkSession, state: HistoryState) -> DataFrame:
 
 
 def stored_user_stats(spark: SparkSession, state: HistoryState) -> DataFrame:
-    return read_merged(spark, state.user_stats).select(
+    return read_merged(spark, state.user_stats).filter("n_lines > 0").select(
         "user_id", "n_orders", "n_lines", "n_reordered", F.col("last_order_number").cast("int")
     )

@@ -122,3 +122,11 @@ def test_areas_of_an_empty_table_are_null(spark):
     empty = spark.createDataFrame([], "label int, score double")
     assert mt.roc_auc(empty).first().roc_auc is None
     assert mt.average_precision(empty).first().average_precision is None
+
+
+def test_naive_bayes_priors_are_class_shares(spark):
+    rows = spark.createDataFrame([(Vectors.dense([0.0]), float(y)) for y in (0, 0, 0, 1)], ["features", "label"])
+    model = md.classifier("bernoulli_nb", 4.0, 4, weighted=False).fit(rows)
+    got = model.transform(rows).select(md.naive_bayes_score(model.stages[-1], {0.0: 3, 1.0: 1}).alias("p")).first().p
+    # Smoothed chances of the feature's 0: 4/5 in class 0, 2/3 in class 1.
+    assert got == pytest.approx(0.25 * 2 / 3 / (0.25 * 2 / 3 + 0.75 * 4 / 5))
