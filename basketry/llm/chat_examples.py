@@ -4,9 +4,10 @@ Every assistant turn becomes a training example of its own: all turns before it
 context, and only the reply counts for the loss.  Turns that no reply follows close the
 conversation in one more example without a trainable part, so that nothing is lost.
 
-A turn is written as ``<|im_start|>role\\ntext<|im_end|>\\n``.  Inside roles and texts the
-character ``<|`` of a control string is written as ``<\\|`` and a backslash in that place is
-doubled, so that no text can close its turn and reading an example back gives the same text.
+A turn is written as ``<|im_start|>role``, a line break, its text, ``<|im_end|>`` and a line
+break.  Wherever a role or text has ``<`` and ``|`` with nothing but backslashes between, one
+more backslash is put there, so that no text can close its turn and reading an example back
+gives the same text.
 """
 
 from __future__ import annotations
@@ -23,13 +24,13 @@ def escape(text: Column) -> Column:
 
 
 def unescape(text: Column) -> Column:
-    return F.regexp_replace(text, r"<(\\*+)\\\|".replace("*+", "*"), r"<$1|")
+    return F.regexp_replace(text, r"<(\\*)\\\|", r"<$1|")
 
 
 def expand(turns: DataFrame) -> DataFrame:
-    """One row per example: conv_id, example, text, loss_start, loss_end, n_turns.
+    """One row per example: conv_id, n_turns, text, loss_start, loss_end.
 
-    ``turns`` has conv_id, turn, role, text.  ``loss_start`` and ``loss_end`` bound the
+    ``turns`` has conv_id, turn, role, text.  ``n_turns`` counts the example's turns.  ``loss_start`` and ``loss_end`` bound the
     trainable reply in code points, end exclusive; both are the text's length where there
     is none.  Turns are ordered by ``turn`` (NULL last), then role and text, so that
     repeated turns keep a fixed order and all count.  A NULL role or text is written as
