@@ -19,12 +19,14 @@ def nan_to_null(c: ColumnOrName) -> Column:
     return F.nanvl(col(c), F.lit(None).cast("double"))
 
 
-def clip(c: ColumnOrName, lo: float, hi: float) -> Column:
-    """Clip to [lo, hi] as a double, keeping NULL as NULL.
+def clip(c: ColumnOrName, lo: float | None, hi: float | None) -> Column:
+    """Clip to [lo, hi] as a double, keeping NULL as NULL; no bounds (no rows had any) change nothing.
 
     ``least``/``greatest`` would turn NULL into a bound, so ``when`` is used.
     """
     x = col(c).cast("double")
+    if lo is None or hi is None:
+        return x
     return F.when(x < F.lit(lo), F.lit(float(lo))).when(x > F.lit(hi), F.lit(float(hi))).otherwise(x)
 
 

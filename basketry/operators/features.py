@@ -180,8 +180,12 @@ def next_order_context(train_lines: DataFrame, headers: DataFrame) -> DataFrame:
     The gap is the regression target, with NULL (and NaN) as 0; nothing is
     validated or clipped.
     """
-    hdr = next_order_headers(train_lines, headers)
-    first = hdr.groupBy("user_id").agg(
+    return order_context(next_order_headers(train_lines, headers))
+
+
+def order_context(headers: DataFrame) -> DataFrame:
+    """Per user: weekday, hour and gap of the order with the smallest id among ``headers``."""
+    first = headers.groupBy("user_id").agg(
         F.min("order_id").alias("order_id"),
         F.min_by("order_dow", "order_id").alias("order_dow"),
         F.min_by("order_hour_of_day", "order_id").alias("order_hour_of_day"),

@@ -8,7 +8,7 @@ group's own counts and the running totals, so no lag window is needed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketry.functions.columns import safe_ratio
@@ -141,34 +141,72 @@ def model_scores(scored: DataFrame, label: str = "label", score: str = "score",
     )
 
 
-def areas_by(scored: DataFrame, group: str = "model") -> DataFrame:
-    """Per group: n_pos, n_neg, ROC area, average precision and curve point counts.
+def score_groups_by(scored: DataFrame, group: str = "model") -> DataFrame:
+    """``score_groups`` for each group, with the group's class sizes ``n_pos`` and ``n_neg``.
 
-    ``scored`` has ``group``, ``label`` and ``score``.  The running totals are
-    bucketed per group, as in ``score_groups``.
+    ``scored`` has ``group``, ``label`` and ``score``.  Class sizes are one row per
+    group (a model, or a model's segment), so they are joined by broadcast.
     """
     groups = scored.groupBy(group, "score").agg(
         F.count_if(F.col("label") == 1).cast("double").alias("tp"),
         F.count_if(F.col("label") == 0).cast("double").alias("fp"),
     )
     d = rk.with_range_bucket(groups.withColumn("_neg", -F.col("score")), "_neg")
-    run = rk.running_totals(d, ["_neg"], ["tp", "fp"], group=group)
-    totals = Window.partitionBy(group)
-    P = F.sum("tp").over(totals)
-    N = F.sum("fp").over(totals)
-    terms = run.withColumn("_P", P).withColumn("_N", N)
-    roc_term = F.try_divide(F.col("fp") * (F.lit(2.0) * F.col("tp_cum") - F.col("tp")), F.lit(2.0) * F.col("_P") * F.col("_N"))
-    ap_term = F.try_divide(F.col("tp") * F.col("tp_cum"), F.col("_P") * (F.col("tp_cum") + F.col("fp_cum")))
-    return terms.groupBy(group).agg(
-        F.max("_P").cast("bigint").alias("n_pos"),
-        F.max("_N").cast("bigint").alias("n_neg"),
-        F.when((F.max("_P") > 0) & (F.max("_N") > 0), F.sum(roc_term)).alias("roc_auc"),
-        F.when(F.max("_P") > 0, F.sum(ap_term)).alias("average_precision"),
+    run = rk.running_totals(d, ["_neg"], ["tp", "fp"], group=group).drop("_neg", rk.BUCKET)
+    sizes = scored.groupBy(group).agg(
+        F.count_if(F.col("label") == 1).alias("n_pos"), F.count_if(F.col("label") == 0).alias("n_neg")
+    )
+    return run.join(F.broadcast(sizes), group)
+
+
+def areas_by(scored: DataFrame, group: str = "model") -> DataFrame:
+    """Per group: n_pos, n_neg, ROC area, average precision and curve point counts."""
+    roc_term = F.try_divide(
+        F.col("fp") * (F.lit(2.0) * F.col("tp_cum") - F.col("tp")), F.lit(2.0) * F.col("n_pos") * F.col("n_neg")
+    )
+    ap_term = F.try_divide(F.col("tp") * F.col("tp_cum"), F.col("n_pos") * (F.col("tp_cum") + F.col("fp_cum")))
+    return score_groups_by(scored, group).groupBy(group, "n_pos", "n_neg").agg(
+        F.when((F.col("n_pos") > 0) & (F.col("n_neg") > 0), F.sum(roc_term)).alias("roc_auc"),
+        F.when(F.col("n_pos") > 0, F.sum(ap_term)).alias("average_precision"),
         (F.count(F.lit(1)) + 1).cast("bigint").alias("roc_points"),
         (F.count(F.lit(1)) + 1).cast("bigint").alias("pr_points"),
     )
 
 
+def curve_points_by(scored: DataFrame, group: str = "model") -> DataFrame:
+    """Per group: every point of its ROC curve ('roc') and precision-recall curve ('pr').
+
+    ``x`` and ``y`` are the false and true positive rates, or recall and precision.
+    Each curve starts with the point at which no row is predicted positive.
+    """
+    tp, fp = F.col("tp_cum"), F.col("fp_cum")
+    recall = F.try_divide(tp, F.col("n_pos"))
+
+    def point(curve, threshold, x, y):
+        fields = {"curve": F.lit(curve), "threshold": threshold.cast("double"), "x": x, "y": y}
+        return F.struct(*[c.alias(n) for n, c in fields.items()])
+
+    points = score_groups_by(scored, group).select(
+        group,
+        F.inline(
+            F.array(
+                point("roc", F.col("score"), F.try_divide(fp, F.col("n_neg")), recall),
+                point("pr", F.col("score"), recall, tp / (tp + fp)),
+            )
+        ),
+    )
+    starts = scored.select(group).distinct().select(
+        group,
+        F.inline(
+            F.array(
+                point("roc", F.lit(float("inf")), F.lit(0.0), F.lit(0.0)),
+                point("pr", F.lit(None), F.lit(0.0), F.lit(1.0)),
+            )
+        ),
+    )
+    return starts.unionByName(points)
+
+
 def threshold_metrics_by(scored: DataFrame, group: str = "model") -> DataFrame:
     """Per group: accuracy and class-1 precision, recall, F1 of ``prediction``."""
     y, p = F.col("label").cast("int"), F.col("prediction").cast("int")

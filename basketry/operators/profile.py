@@ -322,3 +322,50 @@ def class_weights(df: DataFrame, label: str) -> DataFrame:
         "n_rows",
         safe_ratio(F.sum("n_rows").over(w), F.count(F.lit(1)).over(w) * F.col("n_rows")).alias("weight"),
     )
+
+
+def length_deciles(users: DataFrame, length: str = "user_total_orders") -> DataFrame:
+    """``length`` and ``decile``: 1 + floor(10 x share of users with a shorter history).
+
+    Equal lengths share a decile.  The table has one row per distinct length, at most the
+    number of orders of the longest history.
+    """
+    counts = sorted((r[0], r[1]) for r in users.groupBy(length).count().collect())
+    n, shorter, rows = sum(c for _, c in counts), 0, []
+    for value, count in counts:
+        rows.append((value, 1 + 10 * shorter // n))
+        shorter += count
+    return users.sparkSession.createDataFrame(rows, f"{length} bigint, decile int")
+
+
+def feature_drift(rows: DataFrame, deciles: DataFrame, label: str, length: str = "user_total_orders") -> DataFrame:
+    """Per decile and feature: rows, share of NULLs, and means over all rows and by label.
+
+    All features are aggregated in one pass; text features have no means.
+    """
+    features = [(f.name, f.dataType.simpleString() == "string") for f in rows.schema.fields if f.name != label]
+    nothing, aggs = F.lit(None).cast("double"), []
+    for c, text in features:
+        x = nothing if text else F.col(c).cast("double")
+        aggs += [
+            F.count(c).alias(f"{c}__n"),
+            F.avg(x).alias(f"{c}__mean"),
+            F.avg(F.when(F.col(label) == 1, x)).alias(f"{c}__yes"),
+            F.avg(F.when(F.col(label) == 0, x)).alias(f"{c}__no"),
+        ]
+    wide = rows.join(F.broadcast(deciles), length).groupBy("decile").agg(F.count(F.lit(1)).alias("_rows"), *aggs)
+    return long_rows(
+        wide,
+        [
+            {
+                "decile": F.col("decile"),
+                "feature": F.lit(c),
+                "rows": F.col("_rows"),
+                "null_share": F.lit(1.0) - F.col(f"{c}__n") / F.col("_rows"),
+                "mean": F.col(f"{c}__mean"),
+                "mean_reordered": F.col(f"{c}__yes"),
+                "mean_not_reordered": F.col(f"{c}__no"),
+            }
+            for c, _ in features
+        ],
+    )

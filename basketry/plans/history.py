@@ -149,6 +149,12 @@ def build_next_order_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     return StudyData(spark, data_dir).next_order
 
 
+def reorder_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean and NULL share of each reorder feature by decile of the user's history length."""
+    s = StudyData(spark, data_dir)
+    return pf.feature_drift(s.reorder, pf.length_deciles(s.user_features), ds.REORDER_LABEL)
+
+
 FEATURE_TABLES = ["user_features", "product_features", "user_product_features"]
 
 

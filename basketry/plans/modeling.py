@@ -309,6 +309,37 @@ def curve_overlay(spark: SparkSession, data_dir: str, names=md.CLASSIFIERS) -> D
     )
 
 
+def overlay_curve_points(spark: SparkSession, data_dir: str, names=md.CLASSIFIERS) -> DataFrame:
+    """ROC and precision-recall points of every classifier on the same validation rows."""
+    scores, _, _ = classifier_scores(ReorderSuite(StudyData(spark, data_dir)), names)
+    return mt.curve_points_by(mt.model_scores(scores))
+
+
+def leaderboard_by_segment(spark: SparkSession, data_dir: str, names=md.CLASSIFIERS) -> DataFrame:
+    """Average precision of every classifier within each department of the candidate product.
+
+    Every model is trained once on all departments.  Products without a department
+    form one group with a NULL id.
+    """
+    suite = ReorderSuite(StudyData(spark, data_dir))
+    scores, _, _ = classifier_scores(suite, names)
+    return segment_precision(scores.join(suite.val.select(*PAIR, "department_id", "department"), PAIR))
+
+
+def segment_precision(scores: DataFrame) -> DataFrame:
+    """Rows, positives and average precision per model and department of scored rows."""
+    rows = scores.withColumn("_segment", F.concat_ws(":", "model", "department_id"))
+    sizes = rows.groupBy("_segment", "model", "department_id").agg(
+        F.max("department").alias("department"),
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("label") == 1).alias("positives"),
+    )
+    areas = mt.areas_by(mt.model_scores(rows, group="_segment"), "_segment")
+    return sizes.join(areas, "_segment", "left").select(
+        "model", "department_id", "department", "rows", "positives", F.col("average_precision").alias("pr_auc")
+    )
+
+
 def regressor_leaderboard(spark: SparkSession, data_dir: str, names=md.REGRESSORS) -> DataFrame:
     suite = NextOrderSuite(StudyData(spark, data_dir))
     parts, ok = [], []
