@@ -80,25 +80,66 @@ def rbf_svm(train: DataFrame, d: int, C: float = 1.0, n_components: int = 200, s
     return fmap, model
 
 
-def rbf_svr(train: DataFrame, d: int, C: float = 5.0, epsilon: float = 1.0, n_components: int = 200, seed: int = 42):
-    """Epsilon-insensitive regression on Fourier features, solved as classification.
-
-    Each row (z, y) becomes two points (z, y + eps) labelled 1 and (z, y - eps)
-    labelled 0 (Bi and Bennett, 2003); a linear separator w.z + w_y y + c = 0
-    of the two copies defines y = -(w.z + c) / w_y, the centre of the tube.
-    Returns (map, coefficients over z, intercept) of that regression.
+def rbf_svr(
+    train: DataFrame,
+    d: int,
+    C: float = 5.0,
+    epsilon: float = 1.0,
+    n_components: int = 200,
+    seed: int = 42,
+    max_steps: int = 100,
+    tol: float = 1e-5,
+):
+    """Epsilon-insensitive regression on Fourier features, by reweighted least squares.
+
+    Minimises |w|^2 / 2 + C x sum of max(0, |e| - epsilon) over the errors e.  That loss is
+    (|e - epsilon| + |e + epsilon|) / 2 - epsilon, and each absolute value lies below a
+    parabola that touches it at the present error.  Every step solves the resulting ridge
+    problem, whose sums come from one aggregate over the rows, and never raises the loss.
+    Returns (map, coefficients over z, intercept).
     """
-    gamma = scale_gamma(train, d)
-    fmap = FourierMap(d, gamma, n_components, seed)
-    zt = model_rows(train.select(fmap.features("features").alias("z"), "label"))
-    up = zt.select(F.concat("z", F.array(F.col("label") + F.lit(epsilon))).alias("a"), F.lit(1.0).alias("label"))
-    down = zt.select(F.concat("z", F.array(F.col("label") - F.lit(epsilon))).alias("a"), F.lit(0.0).alias("label"))
-    rows = model_rows(up.unionByName(down).select(array_to_vector("a").alias("features"), "label"))
-    n = rows.count()
-    model = LinearSVC(regParam=1.0 / (C * max(n, 1)), maxIter=500).fit(rows)
-    w = model.coefficients.toArray()
-    wy = w[-1] if abs(w[-1]) > 1e-12 else 1e-12
-    return fmap, -w[:-1] / wy, -model.intercept / wy
+    fmap = FourierMap(d, scale_gamma(train, d), n_components, seed)
+    rows = model_rows(train.select(fmap.features("features").alias("z"), F.col("label").cast("double").alias("y")))
+    start = rows.agg(F.avg("y")).first()[0] or 0.0
+    beta = np.append(np.zeros(n_components), start)
+    penalty = np.diag(np.append(np.ones(n_components), 0.0))
+    before = math.inf
+    for _ in range(max_steps):
+        lhs, rhs, loss = _tube_sums(rows, beta, epsilon)
+        loss = C * loss + 0.5 * float(beta[:-1] @ beta[:-1])
+        if before - loss <= tol * abs(loss):
+            break
+        before = loss
+        beta = np.linalg.lstsq(penalty + 0.5 * C * lhs, 0.5 * C * rhs, rcond=None)[0]
+    return fmap, beta[:-1], float(beta[-1])
+
+
+def _tube_sums(rows: DataFrame, beta: np.ndarray, epsilon: float, smallest: float = 1e-4):
+    """Weighted normal equations of one reweighting step and the present tube loss.
+
+    Tasks send their sums as (position, value) rows, added up by Spark: the driver gets one
+    matrix, whatever the number of rows.
+    """
+    k = len(beta)
+
+    def partial(batches):
+        lhs, rhs, loss = np.zeros((k, k)), np.zeros(k), 0.0
+        for pdf in batches:
+            if len(pdf):
+                y = pdf["y"].to_numpy()
+                Z = np.column_stack([np.stack(pdf["z"].to_numpy()), np.ones(len(y))])
+                e = y - Z @ beta
+                above, below = (1.0 / np.maximum(np.abs(e - s), smallest) for s in (epsilon, -epsilon))
+                lhs += (Z * (above + below)[:, None]).T @ Z
+                rhs += Z.T @ (above * (y - epsilon) + below * (y + epsilon))
+                loss += np.maximum(np.abs(e) - epsilon, 0.0).sum()
+        values = np.concatenate([lhs.ravel(), rhs, [loss]])
+        yield pd.DataFrame({"i": np.arange(len(values), dtype="int32"), "v": values})
+
+    sums = rows.mapInPandas(partial, "i int, v double").groupBy("i").agg(F.sum("v").alias("v")).toPandas()
+    v = np.zeros(k * k + k + 1)
+    v[sums["i"].to_numpy()] = sums["v"].to_numpy()
+    return v[: k * k].reshape(k, k), v[k * k : -1], float(v[-1])
 
 
 def linear_predict(fmap: FourierMap, df: DataFrame, keep: list[str], coef, intercept: float) -> DataFrame:

@@ -1,22 +1,21 @@
-"""Merge rows into a keyed table stored as hash-bucket partitions.
+"""Merge rows into a keyed table stored as hash buckets, one atomic step per merge.
 
-Without a transactional table format, an upsert rewrites only the buckets the
-new rows touch: the touched buckets are read (partition pruning keeps the rest
-unread), merged with the new rows, checkpointed to cut the lineage back to the
-files being replaced, and written with dynamic partition overwrite.  Merges
-are idempotent, so a replayed batch leaves the table unchanged.
+Without a transactional table format, a merge writes new versions of only the buckets that
+the new rows touch, into a folder of its own, and then appends one small file to the
+table's list of current versions.  Readers follow that list.  A merge that stops before
+the file appears leaves the table as it was, and merges are idempotent, so running it again
+completes it.  Replaced versions stay on disk until the owner of the table removes them.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.session import cut_lineage
-
 BUCKET = "_bucket"
 
 
@@ -24,14 +23,35 @@ def bucket_of(key: str, buckets: int) -> F.Column:
     return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
 
 
-def read_table(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    """The stored table, or None when nothing was written yet."""
+def read_files(spark: SparkSession, path: str) -> DataFrame | None:
+    """A Parquet folder, or None when nothing was written yet."""
     try:
-        return spark.read.parquet(table_dir)
+        return spark.read.parquet(path)
     except AnalysisException:
         return None
 
 
+def current_versions(spark: SparkSession, table_dir: str) -> tuple[int, dict[int, str]]:
+    """The number of the last merge and the folder that holds each bucket."""
+    merges = read_files(spark, f"{table_dir}/versions")
+    if merges is None:
+        return 0, {}
+    rows = merges.groupBy(BUCKET).agg(F.max("merge").alias("merge"), F.max_by("folder", "merge").alias("folder")).collect()
+    return max(r["merge"] for r in rows), {r[BUCKET]: r["folder"] for r in rows}
+
+
+def read_table(spark: SparkSession, table_dir: str, buckets: list[int] | None = None) -> DataFrame | None:
+    """The stored table, or only some ``buckets`` of it; None when they hold nothing yet."""
+    _, folders = current_versions(spark, table_dir)
+    paths = [f"{table_dir}/{folder}/{BUCKET}={b}" for b, folder in folders.items() if buckets is None or b in buckets]
+    return spark.read.parquet(*paths) if paths else None
+
+
+def touched_buckets(rows: DataFrame) -> list[int]:
+    """The buckets (a small fixed number) that ``rows`` fall into."""
+    return [r[0] for r in rows.select(BUCKET).distinct().collect()]
+
+
 def merge_by_key(
     spark: SparkSession,
     table_dir: str,
@@ -44,25 +64,21 @@ def merge_by_key(
 
     ``reduce_rows`` turns old and new rows of the touched buckets into one row
     per key (for headers: the latest arrival).  It must be idempotent and
-    independent of row order.
+    independent of row order.  One merge may run at a time.
     """
-    new = rows.withColumn(BUCKET, bucket_of(key, buckets))
-    current = read_table(spark, table_dir)
-    if current is not None:
-        touched = new.select(BUCKET).distinct()
-        old = current.join(F.broadcast(touched), BUCKET, "left_semi").select(*new.columns)
-        both = old.unionByName(new)
-    else:
-        both = new
-    merged = reduce_rows(both.drop(BUCKET))
-    merged = cut_lineage(merged.withColumn(BUCKET, bucket_of(key, buckets)))
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
-        .parquet(table_dir)
-    )
-
-
-def read_merged(spark: SparkSession, table_dir: str) -> DataFrame:
-    return spark.read.parquet(table_dir).drop(BUCKET)
+    touched = touched_buckets(rows.select(bucket_of(key, buckets).alias(BUCKET)))
+    if not touched:
+        return
+    old = read_table(spark, table_dir, touched)
+    merged = reduce_rows(rows if old is None else old.select(*rows.columns).unionByName(rows))
+    folder = f"buckets/{uuid.uuid4().hex}"
+    merged = merged.withColumn(BUCKET, bucket_of(key, buckets)).repartition(BUCKET)
+    merged.write.partitionBy(BUCKET).parquet(f"{table_dir}/{folder}")
+    publish(spark, table_dir, touched, folder)
+
+
+def publish(spark: SparkSession, table_dir: str, buckets: list[int], folder: str) -> None:
+    """Make ``folder`` the current version of ``buckets``: one new file, seen whole or not at all."""
+    merge = current_versions(spark, table_dir)[0] + 1
+    rows = spark.createDataFrame([(merge, b, folder) for b in buckets], f"merge long, {BUCKET} int, folder string")
+    rows.coalesce(1).write.mode("append").parquet(f"{table_dir}/versions")

@@ -15,7 +15,7 @@ from basketry.operators import datasets as ds
 from basketry.operators import features as fe
 from basketry.operators import history as hi
 from basketry.operators import profile as pf
-from basketry.operators.upsert import merge_by_key, read_merged
+from basketry.operators.upsert import merge_by_key, read_table
 from basketry.plans.context import StudyData
 from basketry.session import row_counts, run_dir
 from basketry.sources.schemas import HEADER_COLUMNS
@@ -32,7 +32,7 @@ def upsert_order_headers(spark: SparkSession, data_dir: str, table_dir: str | No
     table_dir = table_dir or run_dir(spark, "current_headers")
     rows = read_input(spark, data_dir, "user_orders")
     merge_by_key(spark, table_dir, rows, "order_id", hi.current_headers)
-    return read_merged(spark, table_dir).select(*HEADER_COLUMNS)
+    return read_table(spark, table_dir).select(*HEADER_COLUMNS)
 
 
 def product_catalog(spark: SparkSession, data_dir: str) -> DataFrame:

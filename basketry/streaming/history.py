@@ -24,10 +24,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.operators.history import current_headers
-from basketry.operators.upsert import BUCKET, bucket_of, merge_by_key, read_merged, read_table
+from basketry.operators.upsert import BUCKET, bucket_of, merge_by_key, read_files, read_table, touched_buckets
 from basketry.sources.schemas import HEADER_COLUMNS, LINE_KEY, ORDER_HEADERS, ORDER_LINES
 from basketry.functions.columns import nan_to_null
-from basketry.session import cut_lineage
 
 BUCKETS = 64
 STREAM_LINE_COLUMNS = [
@@ -50,6 +49,7 @@ class HistoryState:
         self.headers = f"{self.root}/tables/current_headers"
         self.lines = f"{self.root}/tables/lines"
         self.user_stats = f"{self.root}/tables/user_stats"
+        self.touched_users = f"{self.root}/tables/touched_users"
         self.header_checkpoint = f"{self.root}/checkpoints/headers"
         self.line_checkpoint = f"{self.root}/checkpoints/lines"
 
@@ -69,12 +69,12 @@ def user_stats_of(lines: DataFrame, headers: DataFrame) -> DataFrame:
 
 def refresh_user_stats(spark: SparkSession, state: HistoryState, users: DataFrame) -> None:
     """Recompute the statistics of ``users`` from stored lines and headers and merge them."""
-    lines, headers = read_table(spark, state.lines), read_table(spark, state.headers)
+    lines, headers = read_files(spark, state.lines), read_table(spark, state.headers)
     if lines is None or headers is None:
         return
     users = users.select("user_id").distinct()
-    hdr = headers.drop(BUCKET).join(users, "user_id", "left_semi")
-    fresh = user_stats_of(lines.drop(BUCKET).join(hdr.select("order_id"), "order_id", "left_semi"), hdr)
+    hdr = headers.join(users, "user_id", "left_semi")
+    fresh = user_stats_of(lines.join(hdr.select("order_id"), "order_id", "left_semi"), hdr)
     # A user who has lost all lines gets a row without any, which replaces the old one.
     fresh = users.join(fresh, "user_id", "left").fillna(0, ["n_orders", "n_lines", "n_reordered"])
     fresh = fresh.withColumn("_version", F.lit(time.time_ns()))
@@ -93,15 +93,18 @@ def _header_batch(state: HistoryState, with_stats: bool):
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         rows = batch.withColumn("days_since_prior_order", nan_to_null("days_since_prior_order"))
-        touched = rows.select("order_id", "user_id")
         if with_stats:
-            before = read_table(spark, state.headers)
+            # Written before the merge, and added to when the batch runs again: a stop between
+            # the two steps must not lose the users from whom an order was taken.
+            touched = f"{state.touched_users}/{batch_id}"
+            users, before = rows.select("user_id"), read_table(spark, state.headers)
             if before is not None:
                 moved = before.join(rows.select("order_id").distinct(), "order_id", "left_semi")
-                touched = cut_lineage(touched.unionByName(moved.select("order_id", "user_id")))
+                users = users.unionByName(moved.select("user_id"))
+            users.distinct().write.mode("append").parquet(touched)
         merge_by_key(spark, state.headers, rows.select(*HEADER_COLUMNS), "order_id", current_headers, BUCKETS)
         if with_stats:
-            refresh_user_stats(spark, state, touched.select("user_id"))
+            refresh_user_stats(spark, state, spark.read.parquet(touched))
 
     return run
 
@@ -110,10 +113,9 @@ def _line_batch(state: HistoryState, with_stats: bool):
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         new = batch.dropDuplicates(LINE_KEY).withColumn(BUCKET, bucket_of("order_id", BUCKETS))
-        stored = read_table(spark, state.lines)
+        stored = read_files(spark, state.lines)
         if stored is not None:
-            touched = new.select(BUCKET).distinct()
-            known = stored.join(F.broadcast(touched), BUCKET, "left_semi").select(*LINE_KEY)
+            known = stored.filter(F.col(BUCKET).isin(touched_buckets(new))).select(*LINE_KEY)
             new = new.join(known, LINE_KEY, "left_anti")
         new.write.mode("append").partitionBy(BUCKET).parquet(state.lines)
         if with_stats:
@@ -153,19 +155,19 @@ def ingest_lines(
 
 
 def current_header_table(spark: SparkSession, state: HistoryState) -> DataFrame:
-    return read_merged(spark, state.headers).select(*HEADER_COLUMNS)
+    return read_table(spark, state.headers).select(*HEADER_COLUMNS)
 
 
 def headed_lines(spark: SparkSession, state: HistoryState) -> DataFrame:
     """Stored distinct lines joined to their current header (lines without one are held back)."""
-    lines = read_merged(spark, state.lines)
+    lines = spark.read.parquet(state.lines).drop(BUCKET)
     hdr = current_header_table(spark, state).select("order_id", "user_id", "eval_set", "order_number")
     return lines.join(hdr, "order_id", "inner").select(*STREAM_LINE_COLUMNS)
 
 
 def pending_lines(spark: SparkSession, state: HistoryState) -> DataFrame:
     """Stored lines whose order header has not arrived yet."""
-    lines = read_merged(spark, state.lines)
+    lines = spark.read.parquet(state.lines).drop(BUCKET)
     return lines.join(current_header_table(spark, state).select("order_id"), "order_id", "left_anti")
 
 
@@ -177,6 +179,6 @@ def write_pending_report(spark: SparkSession, state: HistoryState) -> DataFrame:
 
 
 def stored_user_stats(spark: SparkSession, state: HistoryState) -> DataFrame:
-    return read_merged(spark, state.user_stats).filter("n_lines > 0").select(
+    return read_table(spark, state.user_stats).filter("n_lines > 0").select(
         "user_id", "n_orders", "n_lines", "n_reordered", F.col("last_order_number").cast("int")
     )

@@ -1,7 +1,11 @@
-"""Incremental user statistics after a correction moves an order to another user."""
+"""Stored tables and user statistics through corrections and stops."""
 
 import datetime
 
+import pytest
+from pyspark.sql import functions as F
+
+from basketry.operators import upsert
 from basketry.session import run_dir
 from basketry.sources.schemas import ORDER_HEADERS, ORDER_LINES
 from basketry.streaming import history as st
@@ -23,3 +27,44 @@ def test_users_without_lines_disappear(spark):
     write([header(2, 2)], ORDER_HEADERS, "headers")
     st.ingest_headers(spark, f"{state.root}/landing/headers", state, with_stats=True)
     assert [(r.user_id, r.n_lines) for r in st.stored_user_stats(spark, state).collect()] == [(2, 1)]
+
+
+def test_merge_stopped_before_its_switch_changes_nothing(spark, monkeypatch):
+    table = run_dir(spark, "stopped_merge_test")
+    rows = lambda *r: spark.createDataFrame(r, "k long, v long")
+    latest = lambda df: df.groupBy("k").agg(F.max("v").alias("v"))
+    stored = lambda: sorted(tuple(r) for r in upsert.read_table(spark, table).select("k", "v").collect())
+    upsert.merge_by_key(spark, table, rows((1, 1), (2, 1)), "k", latest)
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as m:
+        m.setattr(upsert, "publish", stop)
+        with pytest.raises(RuntimeError):
+            upsert.merge_by_key(spark, table, rows((1, 5), (3, 1)), "k", latest)
+    assert stored() == [(1, 1), (2, 1)]
+    for _ in range(2):  # a replayed merge changes nothing more
+        upsert.merge_by_key(spark, table, rows((1, 5), (3, 1)), "k", latest)
+        assert stored() == [(1, 5), (2, 1), (3, 1)]
+
+
+def test_stop_between_merge_and_statistics(spark, monkeypatch):
+    state = st.HistoryState(run_dir(spark, "stopped_stats_test"))
+    at = datetime.datetime(2024, 1, 1)
+    header = lambda user, d: spark.createDataFrame(
+        [(1, user, "prior", 1, 0, 9, None, at + datetime.timedelta(d))], ORDER_HEADERS
+    )
+    spark.createDataFrame([(1, 5, 1, 0, at)], ORDER_LINES).write.parquet(f"{state.root}/landing")
+    st._header_batch(state, True)(header(1, 0), 0)
+    st.ingest_lines(spark, f"{state.root}/landing", state, with_stats=True)
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as m:
+        m.setattr(st, "refresh_user_stats", stop)
+        with pytest.raises(RuntimeError):
+            st._header_batch(state, True)(header(2, 1), 1)
+    st._header_batch(state, True)(header(2, 1), 1)
+    assert [(r.user_id, r.n_lines) for r in st.stored_user_stats(spark, state).collect()] == [(2, 1)]
