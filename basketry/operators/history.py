@@ -162,12 +162,16 @@ def failed_rule() -> F.Column:
 def judged_lines(
     prior: DataFrame, headers: DataFrame, catalog: DataFrame | None, catalog_rows: int | None = None
 ) -> DataFrame:
-    """Distinct history lines, denormalised, gap-filled, with ``reason`` (NULL if valid)."""
+    """Distinct history lines, denormalised, gap-filled, with ``reason`` (NULL if valid).
+
+    ``gap_missing`` tells whether the gap was NULL before the fill.
+    """
     lines = distinct_lines(prior).select("order_id", "product_id", "add_to_cart_order", "reordered")
     hdr = headers.select("order_id", *HEADER_FIELDS).withColumn("_has_header", F.lit(True))
     joined = lines.join(hdr, "order_id", "left")
     if catalog is not None:
         joined = joined.join(_catalog_without_name(catalog, catalog_rows), "product_id", "left")
+    joined = joined.withColumn("gap_missing", F.col("days_since_prior_order").isNull())
     return fill_gaps(joined).withColumn("reason", failed_rule())
 
 

@@ -192,48 +192,35 @@ def density_histogram(df: DataFrame, cols, bins: int = 15) -> DataFrame:
     return long_rows(df.agg(*aggs), rows)
 
 
-def box_stats(stages: dict[str, DataFrame], cols) -> DataFrame:
-    """Quartiles, whiskers at the furthest values within 1.5 IQR, outlier counts.
+def value_counts(df: DataFrame, cols) -> DataFrame:
+    """``column_name``, ``value`` and ``n`` of every distinct non-null value, in one pass.
 
-    One pass for the quartiles of every stage, one for whiskers and counts.
+    Meant for columns with few distinct values, which reduce to a small table map-side.
     """
-    out = None
-    for stage, df in stages.items():
-        qrow = df.agg(*[F.percentile(F.col(c).cast("double"), [0.25, 0.5, 0.75]).alias(c) for c in cols]).first()
-        aggs, rows = [], []
-        for c in cols:
-            q = qrow[c]
-            if q is None:
-                continue
-            q1, med, q3 = (float(v) for v in q)
-            iqr = q3 - q1
-            lo_fence, hi_fence = q1 - 1.5 * iqr, q3 + 1.5 * iqr
-            x = F.col(c).cast("double")
-            # Values beyond the whiskers are exactly those outside the fences.
-            aggs += [
-                F.min(F.when(x >= lo_fence, x)).alias(f"{c}__wl"),
-                F.max(F.when(x <= hi_fence, x)).alias(f"{c}__wh"),
-                F.count_if((x < lo_fence) | (x > hi_fence)).alias(f"{c}__out"),
-            ]
-            rows.append((c, q1, med, q3))
-        part = long_rows(
-            df.agg(*aggs),
-            [
-                {
-                    "stage": F.lit(stage),
-                    "column_name": F.lit(c),
-                    "q1": F.lit(q1),
-                    "median": F.lit(med),
-                    "q3": F.lit(q3),
-                    "whisker_low": F.col(f"{c}__wl").cast("double"),
-                    "whisker_high": F.col(f"{c}__wh").cast("double"),
-                    "n_outliers": F.col(f"{c}__out").cast("bigint"),
-                }
-                for c, q1, med, q3 in rows
-            ],
-        )
-        out = part if out is None else out.unionByName(part)
-    return out
+    cells = [F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value")) for c in cols]
+    rows = df.select(F.inline(F.array(*cells))).filter(F.col("value").isNotNull())
+    return rows.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+
+
+def box_stats(counts: DataFrame) -> DataFrame:
+    """Quartiles, whiskers at the furthest values within 1.5 IQR and outlier counts.
+
+    ``counts`` has the distinct values of each ``stage`` and ``column_name`` with their
+    number ``n``.
+    """
+    x, by = F.col("value"), ["stage", "column_name"]
+    quartiles = counts.groupBy(*by).agg(F.percentile("value", [0.25, 0.5, 0.75], F.col("n")).alias("_q"))
+    q1, median, q3 = (F.col("_q")[i] for i in range(3))
+    low, high = q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1)
+    return counts.join(quartiles, by).groupBy(*by).agg(
+        F.first(q1).alias("q1"),
+        F.first(median).alias("median"),
+        F.first(q3).alias("q3"),
+        # Values beyond the whiskers are exactly those outside the fences.
+        F.min(F.when(x >= low, x)).alias("whisker_low"),
+        F.max(F.when(x <= high, x)).alias("whisker_high"),
+        F.sum(F.when((x < low) | (x > high), F.col("n")).otherwise(0)).alias("n_outliers"),
+    )
 
 
 def correlation_matrix(df: DataFrame, cols) -> DataFrame:

@@ -5,9 +5,9 @@ bucket column that never decreases along that order splits the rows into
 ranges; per-bucket counts form a small table (at most a few thousand rows per
 group) that the driver turns into offsets.  Then
 
-* ``take_first`` marks the first ``m`` rows: buckets before the crossing one
-  are taken whole, buckets after it not at all, and only the crossing bucket
-  is ranked by a window;
+* ``take_first`` marks the first ``m`` rows: only the bucket that the cut
+  crosses is ranked, to find the last key taken, and every row is then
+  compared with that key in one pass;
 * ``positions`` numbers every row: offset of its bucket plus its row number
   inside the bucket, a window over many small partitions.
 
@@ -115,7 +115,7 @@ def take_first(
     """Mark with ``flag`` the first ``quota`` rows of each group in ``order_cols`` order.
 
     ``df`` must carry a ``_b`` bucket column that never decreases along
-    ``order_cols``.  ``quotas`` maps group values to row counts (or is one
+    ``order_cols``, which tell rows apart.  ``quotas`` maps group values to row counts (or is one
     count without groups).
     """
     counts = counts if counts is not None else bucket_counts(df, group)
@@ -128,16 +128,16 @@ def take_first(
     cb = _group_expr(group, cut_bucket, -1)
     ck = _group_expr(group, cut_k, 0)
     b = F.col(BUCKET)
-    sure = df.filter(b < cb).withColumn(flag, F.lit(True))
-    rest = df.filter(b > cb).withColumn(flag, F.lit(False))
-    w = Window.partitionBy(*([group] if group else []), BUCKET).orderBy(*order_cols)
-    edge = (
-        df.filter(b == cb)
-        .withColumn("_rn", F.row_number().over(w))
-        .withColumn(flag, F.col("_rn") <= ck)
-        .drop("_rn")
-    )
-    return sure.unionByName(edge).unionByName(rest)
+    keys = [group] if group else []
+    w = Window.partitionBy(*keys).orderBy(*order_cols)
+    edge = df.filter(b == cb).select(*dict.fromkeys([*keys, *order_cols]), ck.alias("_k"))
+    last = edge.withColumn("_rn", F.row_number().over(w)).filter("_rn = _k").collect()  # one row per group
+    types = {f.name: f.dataType for f in df.schema.fields}
+    inside = F.lit(False)
+    for row in last:
+        upto = F.struct(*order_cols) <= F.struct(*[F.lit(row[c]).cast(types[c]).alias(c) for c in order_cols])
+        inside = inside | (upto & F.col(group).eqNullSafe(F.lit(row[group])) if group else upto)
+    return df.withColumn(flag, (b < cb) | ((b == cb) & inside))
 
 
 def positions(df: DataFrame, order_cols: list[str], pos: str = "_pos") -> DataFrame:

@@ -58,7 +58,7 @@ def merge_by_key(
     rows: DataFrame,
     key: str,
     reduce_rows: Callable[[DataFrame], DataFrame],
-    buckets: int = 64,
+    buckets: int = 32,
 ) -> None:
     """Upsert ``rows`` into the table at ``table_dir``.
 

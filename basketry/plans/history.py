@@ -17,7 +17,7 @@ from basketry.operators import history as hi
 from basketry.operators import profile as pf
 from basketry.operators.upsert import merge_by_key, read_table
 from basketry.plans.context import StudyData
-from basketry.session import row_counts, run_dir
+from basketry.session import cut_lineage, row_counts, run_dir
 from basketry.sources.schemas import HEADER_COLUMNS
 from basketry.sources.tables import land_inputs, read_input
 
@@ -72,13 +72,11 @@ def clean_prior_lines(spark: SparkSession, data_dir: str, out_dir: str | None =
     judged.filter(F.col("reason").isNotNull()).select(
         "order_id", "product_id", "add_to_cart_order", "reason"
     ).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    joined = hi.lines_with_orders(
-        hi.distinct_lines(s.inputs.prior).select("order_id", "product_id", "add_to_cart_order", "reordered"),
-        s.headers,
-    )
-    hi.gap_fill_report(joined.withColumn("source", F.lit("prior"))).write.mode("overwrite").parquet(
-        f"{out_dir}/gap_report"
-    )
+    judged.agg(
+        F.count(F.lit(1)).alias("rows"),
+        (100.0 * F.avg(F.col("gap_missing").cast("double"))).alias("pct_null_before"),
+        (100.0 * F.avg(F.col("days_since_prior_order").isNull().cast("double"))).alias("pct_null_after"),
+    ).write.mode("overwrite").parquet(f"{out_dir}/gap_report")
     judged.unpersist()
     return spark.read.parquet(f"{out_dir}/clean")
 
@@ -281,8 +279,12 @@ def density_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = StudyData(spark, data_dir)
-    return pf.box_stats({"before": s.clean, "after": s.clipped}, fe.CLIP_COLUMNS)
+    """Box-plot figures before and after clipping, from one pass over the clean history."""
+    counts = cut_lineage(pf.value_counts(StudyData(spark, data_dir).clean, fe.CLIP_COLUMNS))
+    bounds = counts.groupBy("column_name").agg(F.percentile("value", list(fe.CLIP_QUANTILES), F.col("n")).alias("_clip"))
+    clipped = F.greatest(F.least("value", F.col("_clip")[1]), F.col("_clip")[0])
+    after = counts.join(bounds, "column_name").select(F.lit("after").alias("stage"), "column_name", clipped.alias("value"), "n")
+    return pf.box_stats(counts.withColumn("stage", F.lit("before")).unionByName(after))
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

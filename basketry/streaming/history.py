@@ -28,7 +28,7 @@ from basketry.operators.upsert import BUCKET, bucket_of, merge_by_key, read_file
 from basketry.sources.schemas import HEADER_COLUMNS, LINE_KEY, ORDER_HEADERS, ORDER_LINES
 from basketry.functions.columns import nan_to_null
 
-BUCKETS = 64
+BUCKETS = 32
 STREAM_LINE_COLUMNS = [
     "order_id",
     "product_id",
