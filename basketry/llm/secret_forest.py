@@ -30,8 +30,16 @@ TOKEN = rf"(?<![A-Za-z0-9+/_.-])[A-Za-z0-9+/_.-]{{{LONG},}}+={{0,2}}+"
 NAMES = r"password|passwd|secret|token|api[_-]?key|access[_-]?key|private[_-]?key|credential|bearer"
 VALUE = r"[^\s\"',;<>&*#%$]"
 ASSIGNED = rf"(?i)(?:{NAMES})[\"']?\s{{0,3}}[:=]\s{{0,3}}[\"']?{VALUE}{{8,}}+"
-#: Key formats that issuers document.
-ISSUED = r"^(?:AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36}|sk_live_[A-Za-z0-9]{16,}|xox[abprs]-[A-Za-z0-9-]{10,}|AIza[A-Za-z0-9_-]{35})$"
+#: Formats that issuers document: keys, signed web tokens and webhook addresses that hold a key.
+ISSUED = r"(?<![A-Za-z0-9])(?:" + "|".join([
+    r"AKIA[0-9A-Z]{16}", r"gh[pousr]_[A-Za-z0-9]{36}", r"sk_live_[A-Za-z0-9]{16,}+", r"xox[abprs]-[A-Za-z0-9-]{10,}+", r"AIza[A-Za-z0-9_-]{35}",
+    r"eyJ[A-Za-z0-9_-]{8,}+\.eyJ[A-Za-z0-9_-]{8,}+\.[A-Za-z0-9_-]{16,}+",
+    r"hooks\.slack\.com/(?:services|workflows|triggers)/[A-Za-z0-9]++/[A-Za-z0-9]++/[A-Za-z0-9/]{16,}+",
+    r"discord(?:app)?\.com/api/(?:v[0-9]++/)?webhooks/[0-9]++/[A-Za-z0-9_-]{20,}+",
+    r"IncomingWebhook/[0-9a-f]{32}/[0-9a-f-]{36}",
+]) + r")(?![A-Za-z0-9])"
+#: Changes of character kind that words, camel case and version numbers rarely have; random values have several.
+JUMBLE, JUMBLED = r"[0-9][A-Za-z]|[a-z][A-Z](?:[A-Z0-9]|[a-z](?![a-z]))", 2
 # Parts that ordinary words of several languages are made of.
 DICTIONARY = (
     "the and ing tion ment that with from have this ness able over under test name user data file "
@@ -40,7 +48,7 @@ DICTIONARY = (
 NEIGHBOUR_CHARS = 40
 FEATURES = [
     "chars", "digit_share", "upper_share", "turns_per_char", "distinct_share", "dictionary_share",
-    "path_parts", "near_name", "near_hash", "assigned",
+    "jumbles", "path_parts", "near_name", "near_hash", "assigned",
 ]
 #: At most so many labelled findings of either label train the forest.
 TRAINING_ROWS, TREES, DEPTH = 5_000, 20, 5
@@ -64,7 +72,8 @@ def _describe(text: Column, s: Column) -> Column:
             (count("[a-z]+|[A-Z]+|[0-9]+|[^A-Za-z0-9]+") / n).alias("turns_per_char"),
             (F.size(F.array_distinct(F.split(F.lower(v), ""))) / n).alias("distinct_share"),
             (1 - F.length(F.regexp_replace(v, "(?i)" + "|".join(DICTIONARY), "")) / n).alias("dictionary_share"),
-            count("[/.][A-Za-z]").alias("path_parts"),
+            count(JUMBLE).alias("jumbles"),
+            F.when(count(JUMBLE) < JUMBLED, count("[/.][A-Za-z]")).otherwise(0.0).alias("path_parts"),
             flag(near, rf"(?i)(?:{NAMES})").alias("near_name"),
             flag(near, r"(?i)(?:commit|sha|md5|hash|digest|checksum|uuid|revision|version)").alias("near_hash"),
             flag(near, r"[:=]\s{0,3}[\"']?$").alias("assigned"),
@@ -102,11 +111,12 @@ def findings(docs: DataFrame, text: str = "text") -> DataFrame:
 
 def rule_labels(found: DataFrame) -> DataFrame:
     """Add ``label``: 1 for issued formats and random values given to a credential's name,
-    0 for plain words, paths and hashes named as such, NULL for everything unclear."""
-    random = (F.col("digit_share") > 0.1) & (F.col("dictionary_share") < 0.3)
+    0 for plain words, paths made of words and hashes named as such, NULL for everything unclear."""
+    jumbled = F.col("jumbles") >= JUMBLED
+    random = ((F.col("digit_share") > 0.1) | jumbled) & (F.col("dictionary_share") < 0.3)
     named = (F.col("near_name") == 1) & (F.col("assigned") == 1)
-    plain = (F.col("digit_share") == 0) & ~named
-    harmless = plain | (F.col("path_parts") >= 2) | ((F.col("near_hash") == 1) & (F.col("near_name") == 0))
+    plain = (F.col("digit_share") == 0) & ~jumbled & ~named
+    harmless = plain | ((F.col("near_name") == 0) & ((F.col("path_parts") >= 2) | (F.col("near_hash") == 1)))
     issued = F.rlike("value", F.lit(ISSUED))
     return found.withColumn("label", F.when(issued | (named & random), 1).when(harmless, 0))
 
@@ -144,7 +154,7 @@ def _trees(described: str) -> list:
 
 
 def vote(trees: list | None, feature: Callable[[str], Column]) -> Column:
-    """Share of trees that call a finding a secret.
+    """Share of trees that call a finding a secret; an issued format is one for certain.
 
     Without trees a finding counts as one when a credential's name stands before it.
     """
@@ -160,7 +170,7 @@ def vote(trees: list | None, feature: Callable[[str], Column]) -> Column:
     total = F.lit(0.0)
     for tree in trees:
         total += walk(tree)
-    return total / len(trees)
+    return F.when(F.rlike(feature("value"), F.lit(ISSUED)), 1.0).otherwise(total / len(trees))
 
 
 def scan(docs: DataFrame, labelled: DataFrame | None = None, text: str = "text") -> DataFrame:
