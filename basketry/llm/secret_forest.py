@@ -28,8 +28,10 @@ from basketry.session import cut_lineage
 LONG = 20
 TOKEN = rf"(?<![A-Za-z0-9+/_.-])[A-Za-z0-9+/_.-]{{{LONG},}}+={{0,2}}+"
 NAMES = r"password|passwd|secret|token|api[_-]?key|access[_-]?key|private[_-]?key|credential|bearer"
-VALUE = r"[^\s\"',;<>&*#%$]"
-ASSIGNED = rf"(?i)(?:{NAMES})[\"']?\s{{0,3}}[:=]\s{{0,3}}[\"']?{VALUE}{{8,}}+"
+#: A quoted value ends at its closing quote, another one at white space or where a list or markup goes on.
+QUOTED = r"\"(?:[^\"\\\r\n]|\\.){8,}+(?=\")|'(?:[^'\\\r\n]|\\.){8,}+(?=')"
+BEFORE_VALUE = rf"(?i)(?:{NAMES})[\"']?\s{{0,3}}[:=]\s{{0,3}}"
+ASSIGNED = rf"{BEFORE_VALUE}(?:{QUOTED}|[\"']?[^\s\"',;<>]{{8,}}+)"
 #: Formats that issuers document: keys, signed web tokens and webhook addresses that hold a key.
 ISSUED = r"(?<![A-Za-z0-9])(?:" + "|".join([
     r"AKIA[0-9A-Z]{16}", r"gh[pousr]_[A-Za-z0-9]{36}", r"sk_live_[A-Za-z0-9]{16,}+", r"xox[abprs]-[A-Za-z0-9-]{10,}+", r"AIza[A-Za-z0-9_-]{35}",
@@ -87,16 +89,17 @@ def find_candidates(text: Column) -> Column:
     assigned = F.transform(
         find_spans(text, ASSIGNED),
         lambda s: let(
-            F.regexp_extract(s["value"], rf"[:=]\s{{0,3}}[\"']?({VALUE}+)$", 1),
+            F.regexp_replace(s["value"], rf"^{BEFORE_VALUE}[\"']?", ""),
             lambda v: F.struct((s["end"] - F.length(v)).alias("start"), s["end"].alias("end"), v.alias("value")),
         ),
     )
 
     def merged(spans: Column) -> Column:
-        free = F.filter(spans["short"], lambda s: ~F.exists(spans["long"], lambda o: (o["start"] < s["end"]) & (s["start"] < o["end"])))
-        return F.array_sort(F.concat(spans["long"], free))
+        # A long token inside an assigned value is only a part of the secret.
+        free = F.filter(spans["long"], lambda s: ~F.exists(spans["assigned"], lambda o: (o["start"] < s["end"]) & (s["start"] < o["end"])))
+        return F.array_sort(F.concat(spans["assigned"], free))
 
-    both = let(F.struct(long.alias("long"), assigned.alias("short")), merged)
+    both = let(F.struct(long.alias("long"), assigned.alias("assigned")), merged)
     return F.transform(both, lambda s: _describe(text, s))
 
 
