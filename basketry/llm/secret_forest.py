@@ -112,16 +112,21 @@ def findings(docs: DataFrame, text: str = "text") -> DataFrame:
     return found.select("doc_id", F.inline("_found"))
 
 
+def clear_label(feature: Callable[[str], Column]) -> Column:
+    """1 for issued formats and random values given to a credential's name, 0 for plain words,
+    paths made of words and hashes named as such, NULL for everything unclear."""
+    jumbled = feature("jumbles") >= JUMBLED
+    random = ((feature("digit_share") > 0.1) | jumbled) & (feature("dictionary_share") < 0.3)
+    named = (feature("near_name") == 1) & (feature("assigned") == 1)
+    plain = (feature("digit_share") == 0) & ~jumbled & ~named
+    harmless = plain | ((feature("near_name") == 0) & ((feature("path_parts") >= 2) | (feature("near_hash") == 1)))
+    issued = F.rlike(feature("value"), F.lit(ISSUED))
+    return F.when(issued | (named & random), 1).when(harmless, 0)
+
+
 def rule_labels(found: DataFrame) -> DataFrame:
-    """Add ``label``: 1 for issued formats and random values given to a credential's name,
-    0 for plain words, paths made of words and hashes named as such, NULL for everything unclear."""
-    jumbled = F.col("jumbles") >= JUMBLED
-    random = ((F.col("digit_share") > 0.1) | jumbled) & (F.col("dictionary_share") < 0.3)
-    named = (F.col("near_name") == 1) & (F.col("assigned") == 1)
-    plain = (F.col("digit_share") == 0) & ~jumbled & ~named
-    harmless = plain | ((F.col("near_name") == 0) & ((F.col("path_parts") >= 2) | (F.col("near_hash") == 1)))
-    issued = F.rlike("value", F.lit(ISSUED))
-    return found.withColumn("label", F.when(issued | (named & random), 1).when(harmless, 0))
+    """Add ``label``, which is NULL for findings that are not clear by rule."""
+    return found.withColumn("label", clear_label(F.col))
 
 
 def fit_forest(labelled: DataFrame, seed: int = 11) -> list | None:
@@ -159,10 +164,11 @@ def _trees(described: str) -> list:
 def vote(trees: list | None, feature: Callable[[str], Column]) -> Column:
     """Share of trees that call a finding a secret; an issued format is one for certain.
 
-    Without trees a finding counts as one when a credential's name stands before it.
+    Without trees the rules judge, and what they leave unclear counts as a secret when a
+    credential's name stands before it.
     """
     if trees is None:
-        return feature("near_name")
+        return F.coalesce(clear_label(feature).cast("double"), feature("near_name"))
 
     def walk(node) -> Column:
         if isinstance(node, float):
