@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from basketry.llm import (
     embedding_blocks,
+    merge_queue,
     personal_data,
     quality_rules,
     repair_tokens,
@@ -92,3 +93,12 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links and groups of near-duplicate embeddings."""
     return embedding_blocks.near_duplicates(_table(spark, data_dir, "embeddings"), cosine=0.95)
+
+
+def merged_tokens(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """Digests of each document's byte-pair ids and of the text that they decode to."""
+    definition = tokenizer_file(WORD_TOKENIZER, tokenizers).decode()
+    encoded = merge_queue.encode_documents(_table(spark, data_dir, "documents"), definition)
+    return encoded.select(
+        "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
+    )
