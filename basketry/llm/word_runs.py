@@ -26,7 +26,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry.llm.word_table import slices
-from basketry.session import run_dir
 
 #: A run has at least this many periods and words.
 LEAST_PERIODS, LEAST_WORDS = 4, 6
@@ -171,10 +170,7 @@ def collapse_runs(docs: DataFrame) -> DataFrame:
     whole; time and memory grow in proportion to a text's length, times its octaves.
     """
     rows = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_hash"))
-    path = run_dir(docs.sparkSession, "word_runs")
-    # Written first, so that Spark knows its size and broadcasts it only where it is small.
-    stitch(rows.mapInArrow(_fragments, FRAGMENTS)).write.parquet(path)
-    runs = docs.sparkSession.read.schema(f"doc_id long, text_hash long, runs array<{RUN}>").parquet(path)
+    runs = stitch(rows.mapInArrow(_fragments, FRAGMENTS))
     same = rows["doc_id"].eqNullSafe(runs["doc_id"]) & (rows["text_hash"] == runs["text_hash"])
     joined = rows.join(runs, same, "left").select(rows["doc_id"], "text", F.coalesce("runs", F.array()).alias("runs"))
     return joined.mapInArrow(_collapse, f"doc_id long, runs array<{RUN}>, collapsed string")
