@@ -1,10 +1,7 @@
-"""Tuning, explanation, robustness and two-dimensional decision-surface jobs."""
+"""Explanation, learning-curve and two-dimensional decision-surface jobs."""
 
 from __future__ import annotations
 
-import hashlib
-from functools import cached_property
-
 import numpy as np
 import pandas as pd
 from pyspark.ml.classification import (
@@ -42,222 +39,9 @@ from basketry.plans.modeling import (
 )
 from basketry.session import model_rows, run_dir
 
-# Settings drawn by each search.
-CLASSIFIER_SETTINGS = 20
-REGRESSOR_SETTINGS = 25
-# (setting, fold) fits in flight at once.
-TUNE_PARALLELISM = 8
-TUNE_TRAIN_CAP = 250_000
 EXPLAIN_ROWS = 3000
 
 
-def _stable_id(*parts) -> str:
-    return hashlib.sha1("|".join(map(str, parts)).encode()).hexdigest()[:16]
-
-
-def _ap_of(scored: DataFrame) -> float:
-    r = mt.average_precision(mt.scored_rows(scored, "label", "score")).first()
-    return float(r["average_precision"] or 0.0)
-
-
-def _stratified_folds(df: DataFrame, label: str, k: int = 3) -> DataFrame:
-    """Unshuffled stratified folds: contiguous blocks of each class in key order."""
-    parts = []
-    for c in [r[0] for r in df.select(label).distinct().collect()]:
-        part = df.filter(F.col(label) == c)
-        pos = sp.ordered_positions(part, "user_id", ["product_id"])
-        n = pos.count()
-        ends = sp.fold_bounds(n, k)
-        fold = F.lit(k - 1)
-        for i in reversed(range(k - 1)):
-            fold = F.when(F.col("_pos") < ends[i], F.lit(i)).otherwise(fold)
-        parts.append(pos.withColumn("fold", fold.cast("int")).drop("_pos"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-class TunedClassifier:
-    """Boosted trees for reorders tuned by random search on average precision."""
-
-    def __init__(self, s: StudyData, n_iter=CLASSIFIER_SETTINGS, cap=TUNE_TRAIN_CAP):
-        self.s, self.n_iter, self.cap = s, n_iter, cap
-        split = s.reorder_split
-        self.train_all = split.filter(F.col("split") == "train")
-        self.val = split.filter(F.col("split") == "validation")
-        self.home = run_dir(s.spark, "tuned_classifier", _stable_id(s.data_dir, n_iter, cap))
-
-    @cached_property
-    def train(self) -> DataFrame:
-        return model_rows(sp.sample_rows(self.train_all, self.cap, 42, PAIR, "tune"))
-
-    @cached_property
-    def recipe(self) -> pp.Recipe:
-        return pp.Recipe.fit(self.train, REORDER_NUMERIC, REORDER_CATEGORICAL, "dense")
-
-    def rows(self, df: DataFrame) -> DataFrame:
-        return self.recipe.transform(df, [*PAIR, F.col(LABEL).cast("double").alias("label")])
-
-    @cached_property
-    def search(self) -> tuple[list[dict], dict]:
-        folds = _stratified_folds(self.train.select(*PAIR, LABEL), LABEL)
-        rows = model_rows(self.rows(self.train).join(folds.select(*PAIR, "fold"), PAIR))
-
-        def fit_score(train, test, setting):
-            n = train.count()
-            model = GBTClassifier(**md.boosting_params(n, **setting)).fit(
-                md.with_validation_indicator(train, PAIR) if n > md.EARLY_STOP_ROWS else train
-            )
-            scored = model.transform(test).withColumn("score", vector_to_array("probability")[1])
-            return _ap_of(scored)
-
-        return se.random_search(
-            rows, "fold", self.n_iter, fit_score, True, parallelism=TUNE_PARALLELISM
-        )
-
-    @cached_property
-    def model(self) -> GBTClassificationModel:
-        path = f"{self.home}/model"
-        try:
-            return GBTClassificationModel.load(path)
-        except Exception:
-            pass
-        _, chosen = self.search
-        train = self.rows(self.train)
-        n = train.count()
-        if n > md.EARLY_STOP_ROWS:
-            train = md.with_validation_indicator(train, PAIR)
-        model = GBTClassifier(**md.boosting_params(n, **chosen)).fit(train)
-        model.write().overwrite().save(path)
-        return model
-
-    def scores(self, rows: DataFrame) -> DataFrame:
-        out = self.model.transform(self.rows(rows))
-        return out.select(*PAIR, "label", vector_to_array("probability")[1].alias("score"))
-
-
-class TunedRegressor:
-    """Boosted trees for days to next order tuned by random search on mean absolute error."""
-
-    def __init__(self, s: StudyData, n_iter=REGRESSOR_SETTINGS):
-        self.s, self.n_iter = s, n_iter
-        split = s.next_holdout
-        self.train = split.filter(F.col("split") == "train")
-        self.holdout = split.filter(F.col("split") == "holdout")
-        self.home = run_dir(s.spark, "tuned_regressor", _stable_id(s.data_dir, n_iter))
-
-    @cached_property
-    def recipe(self) -> pp.Recipe:
-        return pp.Recipe.fit(self.train, NEXT_NUMERIC, NEXT_CATEGORICAL, "dense")
-
-    def rows(self, df: DataFrame) -> DataFrame:
-        return self.recipe.transform(df, ["user_id", F.col(TARGET).cast("double").alias("label")])
-
-    @cached_property
-    def search(self) -> tuple[list[dict], dict]:
-        folds = sp.kfold_assign(self.train.select("user_id"), "user_id", 3)
-        rows = model_rows(self.rows(self.train).join(folds, "user_id"))
-
-        def fit_score(train, test, setting):
-            n = train.count()
-            model = GBTRegressor(lossType="squared", **md.boosting_params(n, **setting)).fit(
-                md.with_validation_indicator(train, ["user_id"]) if n > md.EARLY_STOP_ROWS else train
-            )
-            return float(mt.regression_metrics(model.transform(test), "label", "prediction").first()["mae"])
-
-        return se.random_search(
-            rows, "fold", self.n_iter, fit_score, False, parallelism=TUNE_PARALLELISM
-        )
-
-    @cached_property
-    def model(self) -> GBTRegressionModel:
-        path = f"{self.home}/model"
-        try:
-            return GBTRegressionModel.load(path)
-        except Exception:
-            pass
-        _, chosen = self.search
-        train = self.rows(self.train)
-        n = train.count()
-        if n > md.EARLY_STOP_ROWS:
-            train = md.with_validation_indicator(train, ["user_id"])
-        model = GBTRegressor(lossType="squared", **md.boosting_params(n, **chosen)).fit(train)
-        model.write().overwrite().save(path)
-        return model
-
-    @cached_property
-    def chosen(self) -> dict:
-        return self.search[1]
-
-
-def random_search_cv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every drawn setting of the regressor search with its mean fold error and rank.
-
-    The chosen setting is refitted on all training rows and saved with the study.
-    """
-    t = TunedRegressor(StudyData(spark, data_dir))
-    results, _ = t.search
-    t.model
-    return se.results_frame(spark, results)
-
-
-def tune_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = TunedClassifier(StudyData(spark, data_dir))
-    _, chosen = t.search
-    scored = t.scores(t.val)
-    areas = mt.areas_by(mt.model_scores(scored.withColumn("model", F.lit("tuned"))))
-    n = t.train.count()
-    t.model
-    return areas.select(
-        F.lit(float(chosen["learning_rate"])).alias("learning_rate"),
-        F.lit(chosen["max_depth"]).cast("int").alias("max_depth"),
-        F.lit(int(chosen["max_iter"])).alias("max_iter"),
-        F.lit(int(chosen["min_samples_leaf"])).alias("min_samples_leaf"),
-        F.lit(float(chosen["l2_regularization"])).alias("l2_regularization"),
-        F.col("average_precision").alias("val_pr_auc"),
-        F.col("roc_auc").alias("val_roc_auc"),
-        F.lit(n).cast("bigint").alias("train_rows"),
-    )
-
-
-def tune_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = TunedRegressor(StudyData(spark, data_dir))
-    chosen = t.chosen
-    pred = t.model.transform(t.rows(t.holdout))
-    m = mt.regression_metrics(pred, "label", "prediction")
-    n = t.train.count()
-    return m.select(
-        F.lit(float(chosen["learning_rate"])).alias("learning_rate"),
-        F.lit(chosen["max_depth"]).cast("int").alias("max_depth"),
-        F.lit(int(chosen["max_iter"])).alias("max_iter"),
-        F.lit(int(chosen["min_samples_leaf"])).alias("min_samples_leaf"),
-        F.lit(float(chosen["l2_regularization"])).alias("l2_regularization"),
-        F.col("mae").alias("holdout_mae"),
-        F.col("rmse").alias("holdout_rmse"),
-        F.col("r2").alias("holdout_r2"),
-        F.lit(n).cast("bigint").alias("train_rows"),
-    )
-
-
-def _tree_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = TunedRegressor(StudyData(spark, data_dir))
-    model = t.model
-    trees = ex.trees_from_saved(spark, f"{t.home}/model")
-    explained = sp.sample_rows(t.holdout, EXPLAIN_ROWS, 42, ["user_id"], "explain")
-    rows = t.recipe.transform_array(explained, [F.col("user_id").alias("row_id")])
-    return ex.tree_shap(rows, trees, list(model.treeWeights), t.recipe.feature_names())
-
-
-def tree_shap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Path-dependent TreeSHAP of the tuned regressor on up to 3,000 holdout users."""
-    return _tree_attributions(spark, data_dir)
-
-
-def shap_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ex.shap_summary(_tree_attributions(spark, data_dir))
-
-
 def linear_shap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attributions of the least-squares regressor on up to 3,000 validation users."""
     suite = NextOrderSuite(StudyData(spark, data_dir))
@@ -288,22 +72,6 @@ def kernel_shap(spark: SparkSession, data_dir: str) -> DataFrame:
     return ex.kernel_shap(spark, explained, background, predict, suite.sparse.feature_names(), 200, 42)
 
 
-def noise_robustness(spark: SparkSession, data_dir: str, sigma: float = 0.05) -> DataFrame:
-    """Average precision of the tuned classifier on clean and noisy validation rows."""
-    t = TunedClassifier(StudyData(spark, data_dir))
-    clean = t.scores(t.val)
-    raw = t.val.select(*[c for c in t.val.columns if c != "split"])
-    # Ids are features too, so they get noise; the untouched key copies are not needed here.
-    noisy_raw = with_noise(raw, PAIR, sigma, 42, skip=(LABEL,)).drop("row_user_id", "row_product_id")
-    noisy = t.scores(noisy_raw)
-    c = _ap_of(clean)
-    n = _ap_of(noisy)
-    rows = t.val.count()
-    return spark.createDataFrame(
-        [(rows, c, n, n - c)], "rows bigint, clean_pr_auc double, noisy_pr_auc double, delta double"
-    )
-
-
 def learning_curve(spark: SparkSession, data_dir: str, fractions=(0.1, 0.3, 0.5, 1.0), cap: int = 300_000) -> DataFrame:
     """Validation MAE of the baseline regressor refitted on nested training prefixes."""
     suite = NextOrderSuite(StudyData(spark, data_dir))
