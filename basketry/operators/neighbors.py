@@ -1,93 +1,151 @@
-"""Exact k-nearest-neighbour averages as a blocked Spark join.
-
-Query and training rows are hashed into blocks of about ``block_rows``.
-Every (query block, training block) pair meets in one ``cogroup`` task that
-computes the distances with NumPy and keeps each query's local k nearest
-(all rows tied at the k-th distance are kept, then the key decides).  A
-final window per query keeps the global k nearest across training blocks.
-No task sees more than two blocks, and at most k rows per query and
-training block leave it, so nothing grows with the product of the sides.
+"""Exact k-nearest-neighbour averages that visit only blocks which can hold a neighbour.
+
+Training rows are grouped around centres, each row with its nearest one.  A query first meets
+the group of its own nearest centre, which bounds the distance of its k-th neighbour.  By the
+triangle inequality no row of another group is nearer than the distance to its centre less the
+group's radius, so only groups within the bound are met in a second step.
+
+Groups are cut into blocks of about ``BLOCK_ROWS`` rows, and the queries that meet a block into
+portions of the same size, so that no task holds more than two such parts, however the rows
+crowd together.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from basketry.session import cut_lineage
+
+BLOCK_ROWS, MOST_CENTRES = 4096, 2048
+#: Distances are rounded differently from bounds; bounds are widened by this share.
+SLACK = 1e-6
+
+
+def _matrix(features: pd.Series, width: int) -> np.ndarray:
+    return np.stack(features.to_numpy()).astype(np.float64) if len(features) else np.empty((0, width))
+
+
+def _squared_distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    return np.maximum((a * a).sum(1)[:, None] + (b * b).sum(1) - 2.0 * a @ b.T, 0.0)
+
+
+def _schema(df: DataFrame, *more: str) -> str:
+    return ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields] + list(more))
+
+
+def _nearest_centre(rows: DataFrame, centres: np.ndarray) -> DataFrame:
+    """Rows with their nearest centre ``_c`` and its distance ``_d``."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            d2 = _squared_distances(_matrix(pdf["features"], centres.shape[1]), centres)
+            yield pdf.assign(_c=d2.argmin(1).astype(np.int32), _d=np.sqrt(d2.min(1)))
+
+    return rows.mapInPandas(run, _schema(rows, "_c int", "_d double"))
+
+
+def other_groups(queries: DataFrame, centres: np.ndarray, radius: np.ndarray) -> DataFrame:
+    """One row for each further group ``_c`` that may hold a row within the query's ``_bound``.
+
+    ``radius`` is negative for centres without rows.
+    """
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            d = np.sqrt(_squared_distances(_matrix(pdf["features"], centres.shape[1]), centres))
+            near = (d - radius <= pdf["_bound"].to_numpy()[:, None] + SLACK * (1 + d)) & (radius >= 0)
+            near[np.arange(len(pdf)), pdf["_c"].to_numpy()] = False
+            row, group = np.nonzero(near)
+            yield pdf.iloc[row].assign(_c=group.astype(np.int32))
+
+    return queries.mapInPandas(run, _schema(queries))
+
+
+def _local_nearest(k: int, query_keys: list[str], train_keys: list[str]):
+    """The k nearest rows of one block for each query of one portion; ties go to the smaller key."""
 
-def _local_topk(k: int, qkeys: list[str], tkeys: list[str]):
     def run(q: pd.DataFrame, t: pd.DataFrame) -> pd.DataFrame:
-        cols = [f"q_{c}" for c in qkeys] + ["dist", "value"] + [f"n_{c}" for c in tkeys]
         if q.empty or t.empty:
-            return pd.DataFrame({c: [] for c in cols})
-        Q = np.stack(q["features"].to_numpy()).astype(np.float64)
-        X = np.stack(t["features"].to_numpy()).astype(np.float64)
-        tv = t["value"].to_numpy(dtype=np.float64)
-        tk = [t[c].to_numpy() for c in tkeys]
-        xx = (X * X).sum(axis=1)
-        out = []
-        step = max(1, 4_000_000 // max(1, len(X)))
-        for s in range(0, len(Q), step):
-            qs = Q[s : s + step]
-            d2 = np.maximum((qs * qs).sum(axis=1)[:, None] + xx[None, :] - 2.0 * qs @ X.T, 0.0)
-            kk = min(k, d2.shape[1])
-            kth = np.partition(d2, kk - 1, axis=1)[:, kk - 1]
-            for i in range(len(qs)):
-                cand = np.nonzero(d2[i] <= kth[i])[0]
-                order = np.lexsort(tuple(key[cand] for key in reversed(tk)) + (d2[i, cand],))[:kk]
-                sel = cand[order]
-                rec = {f"q_{c}": np.repeat(q[c].iloc[s + i], len(sel)) for c in qkeys}
-                rec["dist"] = d2[i, sel]
-                rec["value"] = tv[sel]
-                for c, key in zip(tkeys, tk):
-                    rec[f"n_{c}"] = key[sel]
-                out.append(pd.DataFrame(rec))
-        return pd.concat(out, ignore_index=True) if out else pd.DataFrame({c: [] for c in cols})
+            return pd.DataFrame({c: [] for c in [f"q_{c}" for c in query_keys] + ["dist", "value"] + [f"n_{c}" for c in train_keys]})
+        t = t.sort_values(train_keys, ignore_index=True)
+        queries, rows = _matrix(q["features"], 0), _matrix(t["features"], 0)
+        at, neighbour, dist = [], [], []
+        step = max(1, 4_000_000 // len(rows))
+        for s in range(0, len(queries), step):
+            d2 = _squared_distances(queries[s : s + step], rows)
+            kk = min(k, len(rows))
+            furthest = np.partition(d2, kk - 1, axis=1)[:, kk - 1]
+            scale = (queries[s : s + step] ** 2).sum(1) + (rows**2).sum(1).max()
+            for i, limit in enumerate(furthest + 1e-12 * scale):
+                near = np.flatnonzero(d2[i] <= limit)
+                exact = np.sqrt(((rows[near] - queries[s + i]) ** 2).sum(1))
+                order = np.argsort(exact, kind="stable")[:kk]
+                at.append(np.full(kk, s + i))
+                neighbour.append(near[order])
+                dist.append(exact[order])
+        at, neighbour = np.concatenate(at), np.concatenate(neighbour)
+        out = {f"q_{c}": q[c].to_numpy()[at] for c in query_keys}
+        out |= {"dist": np.concatenate(dist), "value": t["value"].to_numpy(dtype=float)[neighbour]}
+        return pd.DataFrame(out | {f"n_{c}": t[c].to_numpy()[neighbour] for c in train_keys})
 
     return run
 
 
-def knn_average(
-    train: DataFrame,
-    query: DataFrame,
-    k: int,
-    train_keys: list[str],
-    query_keys: list[str],
-    block_rows: int = 4096,
-    n_train: int | None = None,
-    n_query: int | None = None,
-) -> DataFrame:
+def knn_average(train: DataFrame, query: DataFrame, k: int, train_keys: list[str], query_keys: list[str]) -> DataFrame:
     """Mean ``value`` of each query row's k nearest training rows (Euclidean).
 
     ``train`` has ``train_keys``, ``features`` (array<double>) and ``value``;
     ``query`` has ``query_keys`` and ``features``.  Ties at the k-th distance
-    go to the smaller training key.  Returns ``query_keys`` + ``score``.
+    go to the smaller training key.  Returns ``query_keys`` + ``score``; without
+    training rows that is empty.
     """
-    n_train = n_train if n_train is not None else train.count()
-    n_query = n_query if n_query is not None else query.count()
-    tb = max(1, math.ceil(n_train / block_rows))
-    qb = max(1, math.ceil(n_query / block_rows))
-    t = train.withColumn("_tb", F.pmod(F.xxhash64(*train_keys), F.lit(tb)).cast("int"))
-    q = query.withColumn("_qb", F.pmod(F.xxhash64(*query_keys), F.lit(qb)).cast("int"))
-    t_rep = t.withColumn("_qb", F.explode(F.sequence(F.lit(0), F.lit(qb - 1))))
-    q_rep = q.withColumn("_tb", F.explode(F.sequence(F.lit(0), F.lit(tb - 1))))
-    key_types = {f.name: f.dataType.simpleString() for f in list(train.schema.fields) + list(query.schema.fields)}
+    n_centres = min(MOST_CENTRES, math.ceil(train.count() / BLOCK_ROWS))
+    if n_centres == 0:
+        return query.select(*query_keys, F.lit(None).cast("double").alias("score")).limit(0)
+    picked = train.orderBy(F.xxhash64(*train_keys), *train_keys).limit(n_centres).select("features").collect()
+    centres = np.array([r["features"] for r in picked], dtype=np.float64)
+
+    rows = cut_lineage(_nearest_centre(train.select(*train_keys, "features", "value"), centres))
+    groups = rows.groupBy("_c").agg(F.max("_d").alias("r"), F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).cast("int").alias("_blocks"))
+    groups = groups.collect()  # at most MOST_CENTRES rows
+    radius = np.full(n_centres, -1.0)
+    radius[[g["_c"] for g in groups]] = [g["r"] for g in groups]
+    n_blocks = F.get(F.array(*[F.lit(next((g["_blocks"] for g in groups if g["_c"] == c), 0)) for c in range(n_centres)]), F.col("_c"))
+    blocks = rows.withColumn("_b", F.pmod(F.xxhash64(*train_keys), n_blocks).cast("int")).drop("_d")
+
+    types = {f.name: f.dataType.simpleString() for df in (train, query) for f in df.schema.fields}
     schema = ", ".join(
-        [f"q_{c} {key_types[c]}" for c in query_keys]
-        + ["dist double", "value double"]
-        + [f"n_{c} {key_types[c]}" for c in train_keys]
-    )
-    local = (
-        q_rep.groupBy("_qb", "_tb")
-        .cogroup(t_rep.groupBy("_qb", "_tb"))
-        .applyInPandas(_local_topk(k, query_keys, train_keys), schema)
-    )
-    w = Window.partitionBy(*[f"q_{c}" for c in query_keys]).orderBy("dist", *[f"n_{c}" for c in train_keys])
-    best = local.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= k)
-    return best.groupBy(*[f"q_{c}" for c in query_keys]).agg(F.avg("value").alias("score")).select(
-        *[F.col(f"q_{c}").alias(c) for c in query_keys], "score"
+        [f"q_{c} {types[c]}" for c in query_keys] + ["dist double", "value double"] + [f"n_{c} {types[c]}" for c in train_keys]
     )
+    by_query = Window.partitionBy(*[f"q_{c}" for c in query_keys]).orderBy("dist", *[f"n_{c}" for c in train_keys])
+
+    def nearest(found: DataFrame) -> DataFrame:
+        return found.withColumn("_r", F.row_number().over(by_query)).filter(F.col("_r") <= k).drop("_r")
+
+    def meet(visits: DataFrame) -> DataFrame:
+        """Neighbours of queries in the groups ``_c`` that they visit."""
+        portions = visits.groupBy("_c").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).cast("int").alias("_portions"))
+        portions = F.broadcast(portions)  # at most MOST_CENTRES rows
+        portion = F.pmod(F.xxhash64(*query_keys), F.col("_portions")).cast("int")
+        q = visits.join(portions, "_c").withColumn("_p", portion)
+        q = q.select(*query_keys, "features", "_c", "_p", F.explode(F.sequence(F.lit(0), n_blocks - 1)).alias("_b"))
+        t = blocks.join(portions, "_c").withColumn("_p", F.explode(F.sequence(F.lit(0), F.col("_portions") - 1)))
+        place = ["_c", "_b", "_p"]
+        both = q.groupBy(*place).cogroup(t.drop("_portions").groupBy(*place))
+        return both.applyInPandas(_local_nearest(k, query_keys, train_keys), schema)
+
+    queries = _nearest_centre(query.select(*query_keys, "features"), centres).drop("_d")
+    best = nearest(meet(queries))
+    if n_centres > 1:
+        best = cut_lineage(best)
+        furthest = best.groupBy(*[F.col(f"q_{c}").alias(c) for c in query_keys]).agg(
+            F.when(F.count(F.lit(1)) == k, F.max("dist")).otherwise(F.lit(math.inf)).alias("_bound")
+        )
+        best = nearest(best.unionByName(meet(cut_lineage(other_groups(queries.join(furthest, query_keys), centres, radius)))))
+    return best.groupBy(*[F.col(f"q_{c}").alias(c) for c in query_keys]).agg(F.avg("value").alias("score"))

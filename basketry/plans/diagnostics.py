@@ -188,7 +188,7 @@ def decision_surface(spark: SparkSession, data_dir: str, grid_n: int = 250) -> D
         )
     )
     knn_train = pts.select(*PAIR, F.array("x1", "x2").alias("features"), F.col(LABEL).cast("double").alias("value"))
-    votes = nb.knn_average(knn_train, g_arr.select("id", "features"), 25, PAIR, ["id"], n_query=grid_n * grid_n)
+    votes = nb.knn_average(knn_train, g_arr.select("id", "features"), 25, PAIR, ["id"])
     out.append(
         votes.join(grid, "id").select(
             F.lit("knn_classifier").alias("model"), "gx", "gy", (F.col("score") > 0.5).cast("int").alias("prediction")
