@@ -2,8 +2,7 @@
 
 Candidates are only the (user, product) pairs already in history, never all
 users x all products.  Pair, user and context tables share the ``user_id``
-partitioning.  Product tables are bounded by the catalogue; AQE measures
-them at run time and broadcasts them when small, else keeps the shuffle join.
+partitioning.
 """
 
 from __future__ import annotations
@@ -11,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketry.session import bounded_broadcast, cut_lineage
+
 
 REORDER_COLUMNS = [
     "user_id",
@@ -56,23 +57,33 @@ def reorder_candidates(
     catalog: DataFrame,
     context: DataFrame,
 ) -> DataFrame:
-    """Every history pair with user, product, catalogue and next-order columns."""
+    """Every history pair with user, product, catalogue and next-order columns.
+
+    Pairs stay where the user features put them: what is known of a product is written
+    and counted first, and broadcast when it is small enough.
+    """
     cat = catalog.select("product_id", "aisle_id", "department_id", "aisle", "department")
+    by_product = cut_lineage(products.join(cat, "product_id", "full"))
     ctx = context.select("user_id", "order_dow", "order_hour_of_day")
     return (
         pairs.join(users, "user_id", "left")
         .join(ctx, "user_id", "left")
-        .join(products, "product_id", "left")
-        .join(cat, "product_id", "left")
+        .join(bounded_broadcast(by_product, by_product.count()), "product_id", "left")
         .select(*REORDER_COLUMNS)
     )
 
 
 def reorder_dataset(candidates: DataFrame, labels: DataFrame) -> DataFrame:
-    """Candidates with ``y_reordered_next``: 1 when reordered next time, else 0."""
+    """Candidates with ``y_reordered_next``: 1 when reordered next time, else 0.
+
+    ``labels`` lists the pairs reordered next.  They are few for a user, one order's products,
+    so they are joined as a list by user, and candidates are not shuffled again.
+    """
+    baskets = labels.groupBy("user_id").agg(F.collect_set("product_id").alias("_next"))
+    again = F.coalesce(F.array_contains("_next", F.col("product_id")), F.lit(False))
     return (
-        candidates.join(labels, ["user_id", "product_id"], "left")
-        .withColumn(REORDER_LABEL, F.coalesce(F.col("_y"), F.lit(0)).cast("tinyint"))
+        candidates.join(baskets, "user_id", "left")
+        .withColumn(REORDER_LABEL, again.cast("tinyint"))
         .select(*REORDER_COLUMNS, REORDER_LABEL)
     )
 

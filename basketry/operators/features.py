@@ -201,12 +201,10 @@ def order_context(headers: DataFrame) -> DataFrame:
 
 
 def next_order_labels(train_lines: DataFrame, context: DataFrame) -> DataFrame:
-    """(user, product) pairs reordered in the user's next order."""
+    """(user, product) pairs reordered in the user's next order; repeats may occur."""
     return (
         train_lines.filter(F.col("reordered") == 1)
         .select("order_id", "product_id")
         .join(context.select("order_id", "user_id"), "order_id", "inner")
         .select("user_id", "product_id")
-        .distinct()
-        .withColumn("_y", F.lit(1))
     )

@@ -7,6 +7,8 @@ so no report scans its input once per output row.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,7 +30,8 @@ NARROW_COLUMNS = [
     "order_dow",
     "order_hour_of_day",
 ]
-CARDINALITY_COLUMNS = ["user_id", "product_id", "aisle_id", "department_id", "aisle", "department", "order_id"]
+# Columns that hang together: an order has one user, a product one aisle and department.
+CARDINALITY_COLUMNS = [["user_id", "order_id"], ["product_id", "aisle_id", "department_id", "aisle", "department"]]
 
 
 def table_shapes(tables: dict[str, DataFrame]) -> DataFrame:
@@ -48,12 +51,19 @@ def table_shapes(tables: dict[str, DataFrame]) -> DataFrame:
     )
 
 
-def cardinality(df: DataFrame, cols=CARDINALITY_COLUMNS) -> DataFrame:
-    """Exact distinct non-null values per column."""
-    wide = df.agg(*[F.count_distinct(c).alias(c) for c in cols])
-    return long_rows(
-        wide, [{"column_name": F.lit(c), "n_distinct": F.col(c).cast("bigint")} for c in cols]
-    )
+def cardinality(df: DataFrame, groups=CARDINALITY_COLUMNS) -> DataFrame:
+    """Exact distinct non-null values per column.
+
+    Lines are first reduced to the distinct rows of each group of columns, so that no line
+    is copied for every column.
+    """
+    counts = []
+    for group in groups:
+        distinct = df.select(*group).distinct()
+        for c in group:
+            one = distinct.select(c).distinct().agg(F.count(c).alias("n_distinct"))
+            counts.append(one.select(F.lit(c).alias("column_name"), "n_distinct"))
+    return reduce(DataFrame.unionByName, counts)
 
 
 def label_shares(df: DataFrame, label: str, source: str) -> DataFrame:

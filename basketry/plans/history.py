@@ -15,6 +15,7 @@ from basketry.operators import datasets as ds
 from basketry.operators import features as fe
 from basketry.operators import history as hi
 from basketry.operators import profile as pf
+from basketry.operators import purchases as pu
 from basketry.operators.upsert import merge_by_key, read_table
 from basketry.plans.context import StudyData
 from basketry.session import cut_lineage, row_counts, run_dir
@@ -323,3 +324,14 @@ def sort_limit(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
         [(i + 1, r["product_id"], r["prod_orders"], r["prod_reorder_rate"]) for i, r in enumerate(top)],
         "position int, product_id bigint, prod_orders bigint, prod_reorder_rate double",
     )
+
+
+def repurchase_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days apart each customer buys each product, and when it is due again."""
+    s = StudyData(spark, data_dir)
+    return pu.repurchase_cycles(s.clean, s.headers)
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of products in the same order, how often and how much more often than by chance."""
+    return pu.bought_together(StudyData(spark, data_dir).clean)
