@@ -17,6 +17,7 @@ from basketry.llm import (
     personal_data,
     quality_rules,
     repair_tokens,
+    reviewed_findings,
     secret_forest,
     sentencepiece_fst,
     simhash_pivots,
@@ -85,9 +86,15 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     return toxicity.score_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
 
 
+def reviewed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Findings with their reviewers' latest verdict and the forest's features."""
+    found, reviews = (_table(spark, data_dir, name) for name in ("secret_findings", "secret_reviews"))
+    return reviewed_findings.measured(found, reviewed_findings.latest_labels(reviews)).drop("words")
+
+
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Possible secrets in all documents with the forest's verdict on each."""
-    return secret_forest.scan(_table(spark, data_dir, "documents"))
+    """Possible secrets in all documents with the verdict of a forest that learnt from reviews."""
+    return secret_forest.scan(_table(spark, data_dir, "documents"), reviewed(spark, data_dir))
 
 
 def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,3 +109,9 @@ def merged_tokens(spark: SparkSession, data_dir: str, tokenizers: str | None = N
     return encoded.select(
         "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     )
+
+
+def labelled_secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest verdict on each found value and its chance to be a live secret."""
+    found, reviews = (_table(spark, data_dir, name) for name in ("secret_findings", "secret_reviews"))
+    return reviewed_findings.score_findings(found, reviews)

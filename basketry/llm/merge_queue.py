@@ -15,7 +15,6 @@ import heapq
 import json
 import os
 import re
-import string
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,12 +24,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from basketry.llm.word_table import WordTable, slices
+from basketry.llm.word_table import PlainLetters, WordTable, slices
 
 #: Pieces that a worker remembers apart from whole words, and the longest such piece.
 KEPT_PIECES, LONGEST_KEPT = 500_000, 64
-#: Letters below this code point are looked up one by one, without the splitter.
-PLAIN_LETTERS = 0x250
 
 
 class MergeQueue:
@@ -60,16 +57,7 @@ class MergeQueue:
         names = {i: s for s, i in (vocab | added).items()}
         self.strings = pa.array([names.get(i, "") for i in range(max(names) + 1)], pa.large_string())
         self.piece_ids = functools.lru_cache(KEPT_PIECES)(self._piece_ids)
-        self._learn_letters()
-
-    def _learn_letters(self) -> None:
-        """Ask the splitter how it writes each plain letter, and which marks it cuts off after one."""
-        alone = {chr(c): self.split(chr(c)) for c in range(PLAIN_LETTERS) if chr(c).isalpha()}
-        letters = {c: p[0] for c, p in alone.items() if len(p) == 1}
-        if self.split("".join(letters)) != ["".join(letters.values())]:
-            letters = {}
-        self.letters, self.written = set(letters), str.maketrans(letters)
-        self.marks = {m for m in string.punctuation if letters and self.split("z" + m) == [*self.split("z"), *self.split(m)]}
+        self.plain = PlainLetters(self.split)
 
     def split(self, text: str) -> list[str]:
         """Pieces of a text in the characters of the vocabulary."""
@@ -111,10 +99,9 @@ class MergeQueue:
 
     def encode(self, word: str) -> list[int]:
         """Ids of a word; the strings of added tokens count as these tokens."""
-        if self.letters.issuperset(word):
-            return self._ids([word.translate(self.written)]) if word else []
-        if word[-1] in self.marks and len(word) > 1 and self.letters.issuperset(word[:-1]):
-            return self._ids([word[:-1].translate(self.written), word[-1]])
+        plain = self.plain.pieces(word)
+        if plain is not None:
+            return self._ids(plain)
         ids, at = [], 0
         for token in self.find_added.finditer(word):
             ids += [*self._ids(self.split(word[at : token.start()])), self.added[token.group()]]

@@ -49,9 +49,8 @@ MEASURES = ["n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_s
 def _repeated_words(words: Column) -> Column:
     """Words that lie in a three-word window found twice or more.
 
-    Windows are compared by hash.  Only texts with a repeated hash are looked at
-    again: the hash's high bits and the window's position are packed in one number,
-    so that sorting brings equal windows together and keeps where they are.
+    Windows are compared by hash.  Only texts with a repeated hash are looked at again:
+    sorting pairs of hash and position brings equal windows together, whatever the length.
     """
     n = F.size(words)
     hashes = F.when(
@@ -62,30 +61,21 @@ def _repeated_words(words: Column) -> Column:
     ).otherwise(F.expr("cast(array() as array<bigint>)"))
 
     def covered(h: Column) -> Column:
-        bits = F.ceil(F.log2(F.size(h) + F.lit(1))).cast("int")
-
-        def counted(arg: Column) -> Column:
-            low = arg["low"]
-            packed = F.sort_array(F.transform(h, lambda v, i: v.bitwiseAND(F.bitwise_not(low)).bitwiseOR(i.cast("long"))))
-
-            def twins(p: Column) -> Column:
-                same = lambda a, b: F.coalesce(
-                    a.bitwiseAND(F.bitwise_not(low)) == b.bitwiseAND(F.bitwise_not(low)), F.lit(False)
-                )
-                found = F.filter(p, lambda v, i: same(v, F.get(p, i - 1)) | same(v, F.get(p, i + 1)))
-                at = F.sort_array(F.transform(found, lambda v: v.bitwiseAND(low)))
-                return let(
-                    at,
-                    lambda a: F.aggregate(
-                        F.transform(a, lambda v, i: F.least(F.lit(3), F.coalesce(F.get(a, i + 1) - v, F.lit(3)))),
-                        F.lit(0).cast("long"),
-                        lambda s, v: s + v,
-                    ),
-                )
-
-            return let(packed, twins)
-
-        return let(F.struct((F.call_function("shiftleft", F.lit(1).cast("long"), bits) - 1).alias("low")), counted)
+        placed = F.sort_array(F.transform(h, lambda v, i: F.struct(v.alias("hash"), i.alias("at"))))
+
+        def twins(p: Column) -> Column:
+            same = lambda a, b: F.coalesce(a["hash"] == b["hash"], F.lit(False))
+            found = F.filter(p, lambda v, i: same(v, F.get(p, i - 1)) | same(v, F.get(p, i + 1)))
+            return let(
+                F.sort_array(F.transform(found, lambda v: v["at"])),
+                lambda a: F.aggregate(
+                    F.transform(a, lambda v, i: F.least(F.lit(3), F.coalesce(F.get(a, i + 1) - v, F.lit(3)))),
+                    F.lit(0).cast("long"),
+                    lambda s, v: s + v,
+                ),
+            )
+
+        return let(placed, twins)
 
     return let(
         hashes, lambda h: F.when(F.size(F.array_distinct(h)) < F.size(h), covered(h)).otherwise(F.lit(0).cast("long"))

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from basketry.llm.word_table import WordTable, per_text, slices, spread
+from basketry.llm.word_table import PlainLetters, WordTable, per_text, slices, spread
 
 #: Rules made in one pass over a shard, the fewest uses of a rule, and the least share by which a pass must shorten.
 RULES_A_PASS, LEAST_USES, LEAST_GAIN = 4096, 8, 0.02
@@ -164,39 +164,30 @@ class Shard:
 
 
 class _Encoder:
-    """Encodes single words; runs of plain letters take a short cut through the tokenizer's model.
-
-    The short cut is taken when the tokenizer lowers letters and hands a run of them to its
-    model in one piece, and the same for the marks in ``MARKS`` after such a run.
-    """
-
-    LETTERS, MARKS = "abcdefghijklmnopqrstuvwxyz", ".,"
+    """Encodes single words; runs of letters take a short cut through the tokenizer's model."""
 
     def __init__(self, definition: str, end_id: int):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = t = Tokenizer.from_str(definition)
         self.size, self.model, self.end = max(t.get_vocab_size(), end_id + 1), t.model, [end_id]
         pieces = lambda x: [p for p, _ in t.pre_tokenizer.pre_tokenize_str(t.normalizer.normalize_str(x))]
-        plain = bool(t.normalizer and t.pre_tokenizer) and pieces(self.LETTERS.upper()) == [self.LETTERS]
+        self.plain = PlainLetters(pieces if t.normalizer and t.pre_tokenizer else lambda x: [])
         self._ids = functools.lru_cache(200_000)(self._ids)  # the same letters come with and without marks
-        marks = [m for m in self.MARKS if plain and pieces("z" + m) == ["z", m]]
-        self.plain, self.marks = plain, {ord(m): self._ids(m) for m in marks}
 
     def _ids(self, piece: str) -> list[int]:
         return [t.id for t in self.model.tokenize(piece)]
 
     def __call__(self, words: list[bytes]) -> list[list[int]]:
-        out, rest = [], []
+        out, rest, ids, plain = [], [], self._ids, self.plain.pieces
         for n, w in enumerate(words):
-            if self.plain and w.isalpha():
-                out.append(self._ids(w.lower().decode()))
-            elif w[-1] in self.marks and w[:-1].isalpha():
-                out.append(self._ids(w[:-1].lower().decode()) + self.marks[w[-1]])
-            elif w == _END:
+            pieces = plain(w.decode())
+            if w == _END:
                 out.append(self.end)
-            else:
+            elif pieces is None:
                 out.append(None)
                 rest.append(n)
+            else:
+                out.append(ids(pieces[0]) if len(pieces) == 1 else [i for p in pieces for i in ids(p)])
         found = self.tokenizer.encode_batch_fast([words[n].decode() for n in rest], add_special_tokens=False)
         for n, e in zip(rest, found, strict=True):
             out[n] = e.ids

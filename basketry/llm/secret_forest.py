@@ -57,8 +57,9 @@ TRAINING_ROWS, TREES, DEPTH = 5_000, 20, 5
 MASK = "[SECRET]"
 
 
-def _describe(text: Column, s: Column) -> Column:
-    v, n = s["value"], F.length(s["value"])
+def describe(text: Column, s: Column) -> Column:
+    """A span (start, end, value) of a text with its measures."""
+    v, n = s["value"], F.greatest(F.length(s["value"]), F.lit(1))
     first = F.greatest(s["start"] - NEIGHBOUR_CHARS, F.lit(0))
     count = lambda pattern: F.regexp_count(v, F.lit(pattern)).cast("double")
     flag = lambda near, pattern: F.rlike(near, F.lit(pattern)).cast("double")
@@ -68,6 +69,8 @@ def _describe(text: Column, s: Column) -> Column:
             s["start"].alias("start"),
             s["end"].alias("end"),
             v.alias("value"),
+            F.xxhash64(v).alias("value_hash"),
+            F.rlike(v, F.lit(ISSUED)).alias("issued"),
             n.cast("double").alias("chars"),
             (count("[0-9]") / n).alias("digit_share"),
             (count("[A-Z]") / n).alias("upper_share"),
@@ -84,7 +87,7 @@ def _describe(text: Column, s: Column) -> Column:
 
 
 def find_candidates(text: Column) -> Column:
-    """Findings of a text in order: array of start, end, value and the features."""
+    """Findings of a text in order: array of start, end, value, its hash, issued and the features."""
     long = find_spans(text, TOKEN)
     assigned = F.transform(
         find_spans(text, ASSIGNED),
@@ -100,11 +103,11 @@ def find_candidates(text: Column) -> Column:
         return F.array_sort(F.concat(spans["assigned"], free))
 
     both = let(F.struct(long.alias("long"), assigned.alias("assigned")), merged)
-    return F.transform(both, lambda s: _describe(text, s))
+    return F.transform(both, lambda s: describe(text, s))
 
 
 def findings(docs: DataFrame, text: str = "text") -> DataFrame:
-    """One row per finding: doc_id, start, end, value and the features.
+    """One row per finding: doc_id, start, end, value, its hash, issued and the features.
 
     Offsets count code points, ``end`` is exclusive.  NULL and empty texts have none.
     """
@@ -120,8 +123,7 @@ def clear_label(feature: Callable[[str], Column]) -> Column:
     named = (feature("near_name") == 1) & (feature("assigned") == 1)
     plain = (feature("digit_share") == 0) & ~jumbled & ~named
     harmless = plain | ((feature("near_name") == 0) & ((feature("path_parts") >= 2) | (feature("near_hash") == 1)))
-    issued = F.rlike(feature("value"), F.lit(ISSUED))
-    return F.when(issued | (named & random), 1).when(harmless, 0)
+    return F.when(feature("issued") | (named & random), 1).when(harmless, 0)
 
 
 def rule_labels(found: DataFrame) -> DataFrame:
@@ -135,8 +137,8 @@ def fit_forest(labelled: DataFrame, seed: int = 11) -> list | None:
     Trains on at most ``TRAINING_ROWS`` findings of each label, picked by hash.  Without
     findings of both labels there is nothing to tell apart, and the result is None.
     """
-    order = F.xxhash64(F.lit(seed), "value", "doc_id", "start")
-    rows = [labelled.filter(F.col("label") == x).orderBy(order, "value", "start").limit(TRAINING_ROWS) for x in (0, 1)]
+    order = F.xxhash64(F.lit(seed), "value_hash", "doc_id", "start")
+    rows = [labelled.filter(F.col("label") == x).orderBy(order, "value_hash", "start").limit(TRAINING_ROWS) for x in (0, 1)]
     rows = cut_lineage(rows[0].unionByName(rows[1]).select("label", *FEATURES)).coalesce(1)
     if len(rows.groupBy("label").count().collect()) < 2:
         return None
@@ -179,7 +181,7 @@ def vote(trees: list | None, feature: Callable[[str], Column]) -> Column:
     total = F.lit(0.0)
     for tree in trees:
         total += walk(tree)
-    return F.when(F.rlike(feature("value"), F.lit(ISSUED)), 1.0).otherwise(total / len(trees))
+    return F.when(feature("issued"), 1.0).otherwise(total / len(trees))
 
 
 def scan(docs: DataFrame, labelled: DataFrame | None = None, text: str = "text") -> DataFrame:
@@ -188,7 +190,7 @@ def scan(docs: DataFrame, labelled: DataFrame | None = None, text: str = "text")
     ``labelled`` are reviewed findings with a ``label``; by default the clear findings of
     ``docs`` are labelled by rule.  Repeated rows give their findings again.
     """
-    found = cut_lineage(findings(docs, text))
+    found = cut_lineage(findings(docs, text).drop("value"))  # no secret is written
     trees = fit_forest(labelled if labelled is not None else rule_labels(found))
     scored = found.withColumn("score", vote(trees, F.col))
     return scored.select("doc_id", "start", "end", F.col("chars").cast("int"), "score", (F.col("score") >= 0.5).alias("is_secret"))
@@ -198,7 +200,7 @@ def redact(docs: DataFrame, labelled: DataFrame | None = None, text: str = "text
     """``docs`` with every confirmed secret in the text replaced by ``MASK``; no row is lost."""
     if labelled is None:
         labelled = rule_labels(findings(docs, text))
-    trees = fit_forest(cut_lineage(labelled))
+    trees = fit_forest(cut_lineage(labelled.drop("value")))
     secrets = F.filter(
         find_candidates(F.coalesce(F.col(text), F.lit(""))), lambda s: vote(trees, lambda name: s[name]) >= 0.5
     )

@@ -120,10 +120,13 @@ class Transducer:
             if text[i] not in self.pieces and here + FALLBACK < weight[i + 1]:
                 raw = [self.bytes[b] for b in text[i].encode()] if self.bytes else [self.unknown]
                 weight[i + 1], came[i + 1], wrote[i + 1] = here + FALLBACK, i, raw
-        ids, at = [], n
+        path, at = [], n
         while at:
-            ids[:0] = [wrote[at]] if wrote[at].__class__ is int else wrote[at]
+            path.append(wrote[at])
             at = came[at]
+        ids = []
+        for written in reversed(path):
+            ids.append(written) if written.__class__ is int else ids.extend(written)
         return ids
 
     def encode(self, text: str) -> list[int]:

@@ -6,6 +6,7 @@ row.  Workers keep the table between batches and tasks, up to a bounded number o
 
 from __future__ import annotations
 
+import string
 from collections.abc import Callable, Iterable, Iterator
 from itertools import chain
 
@@ -13,9 +14,35 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-#: Distinct words that a worker remembers, uses that keep a word when they are too many,
-#: and bytes of text encoded at a time.
-KEPT_WORDS, KEEPING_USES, SLICE_BYTES = 300_000, 3, 4_000_000
+#: Distinct words that a worker remembers and their bytes, uses that keep a word when they are
+#: too many, and bytes of text encoded at a time.
+KEPT_WORDS, KEPT_BYTES, KEEPING_USES, SLICE_BYTES = 300_000, 64 << 20, 3, 4_000_000
+#: Letters below this code point can be looked up one by one.
+PLAIN_LETTERS = 0x250
+
+
+class PlainLetters:
+    """Words that need no splitting: runs of letters, with or without one mark behind them.
+
+    ``split`` gives the pieces of a text in the characters of a vocabulary.  It is asked once
+    for every letter and mark; if it doesn't keep a run of letters whole, no word is plain.
+    """
+
+    def __init__(self, split: Callable[[str], list[str]]):
+        alone = {chr(c): split(chr(c)) for c in range(PLAIN_LETTERS) if chr(c).isalpha()}
+        letters = {c: p[0] for c, p in alone.items() if len(p) == 1}
+        if split("".join(letters)) != ["".join(letters.values())]:
+            letters = {}
+        self.letters, self.written = set(letters), str.maketrans(letters)
+        self.marks = {m for m in string.punctuation if letters and split("z" + m) == [*split("z"), *split(m)]}
+
+    def pieces(self, word: str) -> list[str] | None:
+        """Pieces of a plain word, None for any other."""
+        if self.letters.issuperset(word):
+            return [word.translate(self.written)] if word else []
+        if word[-1] in self.marks and len(word) > 1 and self.letters.issuperset(word[:-1]):
+            return [word[:-1].translate(self.written), word[-1]]
+        return None
 
 
 class _Index(dict):
@@ -38,7 +65,7 @@ class WordTable:
         self._clear()
 
     def _clear(self) -> None:
-        self.index = _Index()
+        self.index, self.bytes = _Index(), 0
         self.ids = np.empty(0, np.int32)
         self.starts = np.empty(0, np.int64)
         self.lengths = np.empty(0, np.int32)
@@ -54,14 +81,18 @@ class WordTable:
         self.starts = np.cumsum(self.lengths, dtype=np.int64) - self.lengths
         self.index = _Index()
         self.index.update((words[i], n) for n, i in enumerate(often.tolist()))
+        self.bytes = sum(map(len, self.index))
+        if self.bytes > KEPT_BYTES // 2:
+            self._clear()
 
     def number(self, texts: list[list]) -> tuple[np.ndarray, np.ndarray]:
         """Numbers of all words of texts given as lists of words, and the words of each text."""
-        if len(self.index) > self.kept_words:
+        if len(self.index) > self.kept_words or self.bytes > KEPT_BYTES:
             self._forget()
         n_words = np.array([len(t) for t in texts], np.int64)
         numbers = np.fromiter(map(self.index.__getitem__, chain.from_iterable(texts)), np.int32, int(n_words.sum()))
         if self.index.new:
+            self.bytes += sum(map(len, self.index.new))
             new = [list(x) for x in self.encode(self.index.new)]
             lengths = np.array([len(x) for x in new], np.int32)
             starts = len(self.ids) + np.cumsum(lengths, dtype=np.int64) - lengths
