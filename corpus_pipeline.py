@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.llm import quality_rules, secret_forest, sentencepiece_fst, simhash_pivots, source_mixing
-from basketry.llm.jobs import PIECE_MODEL, tokenizer_file
+from basketry.llm.jobs import PIECE_MODEL, reviewed, tokenizer_file
 from basketry.session import run_dir
 
 
@@ -29,7 +29,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask secrets in the texts; every document stays."""
-    clean = secret_forest.redact(docs)
+    clean = secret_forest.redact(docs, reviewed(spark, sf_dir))
     return clean.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else clean
 
 
