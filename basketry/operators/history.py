@@ -56,11 +56,8 @@ def current_headers(orders: DataFrame, max_eval_sets: int = 64) -> DataFrame:
     keeps a hash aggregate with map-side combining.  ``eval_set`` is carried
     as its index in the (tiny) list of distinct values.
     """
-    values = [
-        r[0]
-        for r in orders.select("eval_set").distinct().limit(max_eval_sets + 1).collect()
-        if r[0] is not None
-    ]
+    known = orders.filter("eval_set is not null").select("eval_set").distinct()
+    values = [r[0] for r in known.limit(max_eval_sets + 1).collect()]
     others = [c for c in HEADER_COLUMNS if c not in ("order_id", "eval_set", "ingested_at")]
     if len(values) > max_eval_sets:
         fields = [c for c in HEADER_COLUMNS if c != "order_id"]

@@ -1,6 +1,7 @@
 """Model families for reorder classification and days-to-next-order regression.
 
-Linear models, trees, forests and boosting are MLlib estimators set up to the
+Linear models, trees, forests and boosting are MLlib estimators (the support vector machine,
+whose squared hinge MLlib lacks, is ``operators.hinge``) set up to the
 same objective as the study's: penalties are rescaled to MLlib's
 normalisation (its loss is a weighted mean, the study's a weighted sum) and
 ``standardization`` is off because the recipes have scaled already.
@@ -13,7 +14,6 @@ import math
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
     GBTClassifier,
-    LinearSVC,
     LogisticRegression,
     NaiveBayes,
     RandomForestClassifier,
@@ -30,6 +30,8 @@ from pyspark.ml.regression import (
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketry.operators.hinge import SquaredHingeSVM
+
 SPARK_MAX_DEPTH = 30  # the deepest tree MLlib grows; stands in for "no depth limit"
 EARLY_STOP_ROWS = 10_000
 
@@ -69,7 +71,7 @@ def balanced_weights(df: DataFrame, label: str = "label", weight: str = "weight"
 
 
 def classifier(name: str, n_weight: float, n_rows: int, seed: int = 42, weighted: bool = True, **kw):
-    """An unfitted MLlib estimator for ``name`` with the study's settings."""
+    """An unfitted estimator for ``name`` with the study's settings."""
     wcol = {"weightCol": "weight"} if weighted else {}
     c_reg = 1.0 / (kw.get("C", 1.0) * max(n_weight, 1.0))
     if name == "logistic_regression":
@@ -79,7 +81,7 @@ def classifier(name: str, n_weight: float, n_rows: int, seed: int = 42, weighted
     if name == "sgd_logistic":
         return LogisticRegression(regParam=kw.get("alpha", 1e-4), elasticNetParam=0.0, standardization=False, maxIter=300, **wcol)
     if name == "linear_svm":
-        return LinearSVC(regParam=c_reg, standardization=False, maxIter=kw.get("max_iter", 1000), **wcol)
+        return SquaredHingeSVM(kw.get("C", 1.0))
     if name == "bernoulli_nb":
         return Pipeline(
             stages=[

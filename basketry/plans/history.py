@@ -16,7 +16,6 @@ from basketry.operators import features as fe
 from basketry.operators import history as hi
 from basketry.operators import profile as pf
 from basketry.operators import purchases as pu
-from basketry.operators.upsert import merge_by_key, read_table
 from basketry.plans.context import StudyData
 from basketry.session import cut_lineage, row_counts, run_dir
 from basketry.sources.schemas import HEADER_COLUMNS
@@ -29,11 +28,13 @@ def load_order_history(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def upsert_order_headers(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
-    """Merge the header feed into a current-headers table keyed by ``order_id``."""
-    table_dir = table_dir or run_dir(spark, "current_headers")
-    rows = read_input(spark, data_dir, "user_orders")
-    merge_by_key(spark, table_dir, rows, "order_id", hi.current_headers)
-    return read_table(spark, table_dir).select(*HEADER_COLUMNS)
+    """Add the header feed to the arrivals in ``table_dir`` and return each order's current header.
+
+    The latest arrival of an order counts, so adding rows again or in another order changes nothing.
+    """
+    table_dir = table_dir or run_dir(spark, "header_arrivals")
+    read_input(spark, data_dir, "user_orders").select(*HEADER_COLUMNS).write.mode("append").parquet(table_dir)
+    return hi.current_headers(spark.read.parquet(table_dir)).select(*HEADER_COLUMNS)
 
 
 def product_catalog(spark: SparkSession, data_dir: str) -> DataFrame:

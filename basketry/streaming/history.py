@@ -1,34 +1,31 @@
 """Streaming ingestion of order headers and history lines.
 
-Both feeds are read with ``readStream`` from landing folders of Parquet files
-and processed with ``foreachBatch``; progress lives in checkpoint folders, so
-a stopped query resumes at the first unfinished batch.  Every batch action
-is idempotent, which makes the replay of a half-done batch harmless:
-
-* headers: the batch is merged into the current-headers table, keeping the
-  latest ``ingested_at`` per order (``operators.upsert``);
-* lines: exact re-sends are dropped, and only keys not yet stored are
-  appended to the lines table (an anti-join limited to the touched buckets);
-* user statistics (optional): users touched by the batch are recomputed from
-  the stored lines and current headers and merged by ``user_id``.
-
-Lines whose header has not arrived stay in the lines table and join the
-result as soon as it does; ``pending_lines`` lists them.
+Both feeds are read with ``readStream`` from landing folders of Parquet files.  Arrivals are
+only ever appended, through Spark's own file sink, which keeps each batch exactly once across
+stops and restarts.  What is current follows from the arrivals when they are read:
+
+* headers: the row with the latest ``ingested_at`` of each order;
+* lines: exact re-sends count once, and a line joins the result as soon as its header is
+  there; ``pending_lines`` lists those that still wait.
+
+User statistics are kept by one stateful query over both feeds.  Its state holds, per order,
+the latest header and the distinct lines, so a batch touches only the orders that it brings
+news of and never reads stored history.  For years of orders, keep that state on disk:
+``spark.sql.streaming.stateStore.providerClass`` names Spark's RocksDB store.
 """
 
 from __future__ import annotations
 
-import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from basketry.functions.columns import nan_to_null
 from basketry.operators.history import current_headers
-from basketry.operators.upsert import BUCKET, bucket_of, merge_by_key, read_files, read_table, touched_buckets
 from basketry.sources.schemas import HEADER_COLUMNS, LINE_KEY, ORDER_HEADERS, ORDER_LINES
-from basketry.functions.columns import nan_to_null
 
-BUCKETS = 32
 STREAM_LINE_COLUMNS = [
     "order_id",
     "product_id",
@@ -39,6 +36,8 @@ STREAM_LINE_COLUMNS = [
     "order_number",
     "ingested_at",
 ]
+#: Landed files that one batch takes at most.
+FILES_PER_BATCH = 1000
 
 
 class HistoryState:
@@ -46,139 +45,120 @@ class HistoryState:
 
     def __init__(self, root: str):
         self.root = root.rstrip("/")
-        self.headers = f"{self.root}/tables/current_headers"
-        self.lines = f"{self.root}/tables/lines"
-        self.user_stats = f"{self.root}/tables/user_stats"
-        self.touched_users = f"{self.root}/tables/touched_users"
+        self.headers = f"{self.root}/tables/header_arrivals"
+        self.lines = f"{self.root}/tables/line_arrivals"
+        self.order_totals = f"{self.root}/tables/order_totals"
         self.header_checkpoint = f"{self.root}/checkpoints/headers"
         self.line_checkpoint = f"{self.root}/checkpoints/lines"
+        self.totals_checkpoint = f"{self.root}/checkpoints/order_totals"
 
 
-def user_stats_of(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """Per user with at least one headed line: orders, lines, reorders, last order number."""
-    joined = lines.select("order_id", "reordered").join(
-        headers.select("order_id", "user_id", "order_number"), "order_id", "inner"
-    )
-    return joined.groupBy("user_id").agg(
-        F.count_distinct("order_id").alias("n_orders"),
-        F.count(F.lit(1)).alias("n_lines"),
-        F.count_if(F.col("reordered") == 1).alias("n_reordered"),
-        F.max("order_number").alias("last_order_number"),
-    )
-
-
-def refresh_user_stats(spark: SparkSession, state: HistoryState, users: DataFrame) -> None:
-    """Recompute the statistics of ``users`` from stored lines and headers and merge them."""
-    lines, headers = read_files(spark, state.lines), read_table(spark, state.headers)
-    if lines is None or headers is None:
-        return
-    users = users.select("user_id").distinct()
-    hdr = headers.join(users, "user_id", "left_semi")
-    fresh = user_stats_of(lines.join(hdr.select("order_id"), "order_id", "left_semi"), hdr)
-    # A user who has lost all lines gets a row without any, which replaces the old one.
-    fresh = users.join(fresh, "user_id", "left").fillna(0, ["n_orders", "n_lines", "n_reordered"])
-    fresh = fresh.withColumn("_version", F.lit(time.time_ns()))
-    merge_by_key(spark, state.user_stats, fresh, "user_id", _latest_stats, BUCKETS)
-
-
-def _latest_stats(rows: DataFrame) -> DataFrame:
-    """A user's row recomputed last replaces the earlier ones."""
-    cols = ["n_orders", "n_lines", "n_reordered", "last_order_number"]
-    return rows.groupBy("user_id").agg(
-        *[F.max_by(c, "_version").alias(c) for c in cols], F.max("_version").alias("_version")
-    )
+def _landed(spark: SparkSession, landing: str, schema: T.StructType, files_per_batch: int) -> DataFrame:
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
 
 
-def _header_batch(state: HistoryState, with_stats: bool):
-    def run(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        rows = batch.withColumn("days_since_prior_order", nan_to_null("days_since_prior_order"))
-        if with_stats:
-            # Written before the merge, and added to when the batch runs again: a stop between
-            # the two steps must not lose the users from whom an order was taken.
-            touched = f"{state.touched_users}/{batch_id}"
-            users, before = rows.select("user_id"), read_table(spark, state.headers)
-            if before is not None:
-                moved = before.join(rows.select("order_id").distinct(), "order_id", "left_semi")
-                users = users.unionByName(moved.select("user_id"))
-            users.distinct().write.mode("append").parquet(touched)
-        merge_by_key(spark, state.headers, rows.select(*HEADER_COLUMNS), "order_id", current_headers, BUCKETS)
-        if with_stats:
-            refresh_user_stats(spark, state, spark.read.parquet(touched))
-
-    return run
-
-
-def _line_batch(state: HistoryState, with_stats: bool):
-    def run(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        new = batch.dropDuplicates(LINE_KEY).withColumn(BUCKET, bucket_of("order_id", BUCKETS))
-        stored = read_files(spark, state.lines)
-        if stored is not None:
-            known = stored.filter(F.col(BUCKET).isin(touched_buckets(new))).select(*LINE_KEY)
-            new = new.join(known, LINE_KEY, "left_anti")
-        new.write.mode("append").partitionBy(BUCKET).parquet(state.lines)
-        if with_stats:
-            headers = read_table(spark, state.headers)
-            if headers is not None:
-                users = batch.select("order_id").distinct().join(headers.select("order_id", "user_id"), "order_id")
-                refresh_user_stats(spark, state, users)
-
-    return run
-
-
-def _run(spark: SparkSession, source: str, schema, checkpoint: str, handler, files_per_batch: int) -> None:
-    stream = (
-        spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
-    )
-    query = (
-        stream.writeStream.foreachBatch(handler)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+def _append(arrivals: DataFrame, table: str, checkpoint: str) -> None:
+    """Append everything that has landed to ``table``; resumes from the checkpoint."""
+    sink = arrivals.writeStream.format("parquet").option("path", table).option("checkpointLocation", checkpoint)
+    sink.trigger(availableNow=True).start().awaitTermination()
 
 
 def ingest_headers(
-    spark: SparkSession, landing: str, state: HistoryState, with_stats: bool = False, files_per_batch: int = 1
+    spark: SparkSession, landing: str, state: HistoryState, files_per_batch: int = FILES_PER_BATCH
 ) -> None:
-    """Consume every header file that has landed; resumes from the checkpoint."""
-    _run(spark, landing, ORDER_HEADERS, state.header_checkpoint, _header_batch(state, with_stats), files_per_batch)
+    """Take in every header file that has landed since the last run."""
+    rows = _landed(spark, landing, ORDER_HEADERS, files_per_batch)
+    rows = rows.withColumn("days_since_prior_order", nan_to_null("days_since_prior_order"))
+    _append(rows.select(*HEADER_COLUMNS), state.headers, state.header_checkpoint)
 
 
 def ingest_lines(
-    spark: SparkSession, landing: str, state: HistoryState, with_stats: bool = False, files_per_batch: int = 1
+    spark: SparkSession, landing: str, state: HistoryState, files_per_batch: int = FILES_PER_BATCH
 ) -> None:
-    """Consume every line file that has landed; resumes from the checkpoint."""
-    _run(spark, landing, ORDER_LINES, state.line_checkpoint, _line_batch(state, with_stats), files_per_batch)
+    """Take in every line file that has landed since the last run."""
+    _append(_landed(spark, landing, ORDER_LINES, files_per_batch), state.lines, state.line_checkpoint)
 
 
 def current_header_table(spark: SparkSession, state: HistoryState) -> DataFrame:
-    return read_table(spark, state.headers).select(*HEADER_COLUMNS)
+    """One header per order, the latest that arrived."""
+    return current_headers(spark.read.schema(ORDER_HEADERS).parquet(state.headers)).select(*HEADER_COLUMNS)
+
+
+def distinct_lines(spark: SparkSession, state: HistoryState) -> DataFrame:
+    """The lines that arrived, re-sent ones once."""
+    return spark.read.schema(ORDER_LINES).parquet(state.lines).dropDuplicates(LINE_KEY)
 
 
 def headed_lines(spark: SparkSession, state: HistoryState) -> DataFrame:
-    """Stored distinct lines joined to their current header (lines without one are held back)."""
-    lines = spark.read.parquet(state.lines).drop(BUCKET)
+    """Distinct lines joined to their current header (lines without one are held back)."""
     hdr = current_header_table(spark, state).select("order_id", "user_id", "eval_set", "order_number")
-    return lines.join(hdr, "order_id", "inner").select(*STREAM_LINE_COLUMNS)
+    return distinct_lines(spark, state).join(hdr, "order_id", "inner").select(*STREAM_LINE_COLUMNS)
 
 
 def pending_lines(spark: SparkSession, state: HistoryState) -> DataFrame:
-    """Stored lines whose order header has not arrived yet."""
-    lines = spark.read.parquet(state.lines).drop(BUCKET)
-    return lines.join(current_header_table(spark, state).select("order_id"), "order_id", "left_anti")
+    """Distinct lines whose order header has not arrived yet."""
+    headed = spark.read.schema(ORDER_HEADERS).parquet(state.headers).select("order_id")
+    return distinct_lines(spark, state).join(headed, "order_id", "left_anti")
 
 
 def write_pending_report(spark: SparkSession, state: HistoryState) -> DataFrame:
-    """Write (overwrite) the side table of lines still waiting for their header."""
-    path = f"{state.root}/tables/pending_lines"
-    pending_lines(spark, state).write.mode("overwrite").parquet(path)
+    """Write the lines still waiting for their header as a report of its own."""
+    path = f"{state.root}/reports/pending_lines-{uuid.uuid4().hex}"
+    pending_lines(spark, state).write.parquet(path)
     return spark.read.parquet(path)
 
 
+def order_totals(headers: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per order: its current user and number, and how many distinct lines and reorders it has."""
+    header = F.struct("ingested_at", "user_id", "order_number")
+    line = F.struct("product_id", "add_to_cart_order", (F.col("reordered") == 1).alias("again"))
+    news = headers.select("order_id", header.alias("header")).unionByName(
+        lines.select("order_id", line.alias("line")), allowMissingColumns=True
+    )
+    orders = news.groupBy("order_id").agg(F.max("header").alias("header"), F.collect_set("line").alias("lines"))
+    return orders.select(
+        "order_id",
+        "header.user_id",
+        "header.order_number",
+        F.size("lines").cast("long").alias("n_lines"),
+        F.size(F.filter("lines", lambda x: x["again"])).cast("long").alias("n_reordered"),
+    )
+
+
+def append_totals(state: HistoryState, batch: DataFrame, batch_id: int) -> None:
+    """Append the orders that a batch changed.  A batch that runs again appends equal rows."""
+    batch.withColumn("batch", F.lit(batch_id).cast("long")).write.mode("append").parquet(state.order_totals)
+
+
+def ingest_user_stats(
+    spark: SparkSession,
+    header_landing: str,
+    line_landing: str,
+    state: HistoryState,
+    files_per_batch: int = FILES_PER_BATCH,
+) -> None:
+    """Bring the totals of every order up to date with what has landed since the last run."""
+    totals = order_totals(
+        _landed(spark, header_landing, ORDER_HEADERS, files_per_batch),
+        _landed(spark, line_landing, ORDER_LINES, files_per_batch),
+    )
+    sink = totals.writeStream.outputMode("update").option("checkpointLocation", state.totals_checkpoint)
+    sink = sink.foreachBatch(lambda batch, batch_id: append_totals(state, batch, batch_id))
+    sink.trigger(availableNow=True).start().awaitTermination()
+
+
 def stored_user_stats(spark: SparkSession, state: HistoryState) -> DataFrame:
-    return read_table(spark, state.user_stats).filter("n_lines > 0").select(
-        "user_id", "n_orders", "n_lines", "n_reordered", F.col("last_order_number").cast("int")
+    """Per user with at least one headed line: orders, lines, reorders, last order number."""
+    totals = spark.read.parquet(state.order_totals)
+    fields = ["user_id", "order_number", "n_lines", "n_reordered"]
+    latest = totals.groupBy("order_id").agg(*[F.max_by(c, "batch").alias(c) for c in fields])
+    return (
+        latest.filter("n_lines > 0 and user_id is not null")
+        .groupBy("user_id")
+        .agg(
+            F.count(F.lit(1)).alias("n_orders"),
+            F.sum("n_lines").alias("n_lines"),
+            F.sum("n_reordered").alias("n_reordered"),
+            F.max("order_number").alias("last_order_number"),
+        )
     )

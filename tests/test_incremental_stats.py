@@ -1,70 +1,79 @@
-"""Stored tables and user statistics through corrections and stops."""
+"""Header arrivals and user statistics through corrections, re-sends and stops."""
 
 import datetime
 
 import pytest
-from pyspark.sql import functions as F
 
-from basketry.operators import upsert
 from basketry.session import run_dir
 from basketry.sources.schemas import ORDER_HEADERS, ORDER_LINES
 from basketry.streaming import history as st
 
 
-def test_users_without_lines_disappear(spark):
-    state = st.HistoryState(run_dir(spark, "moved_order_test"))
-    day = lambda d: datetime.datetime(2024, 1, d)
-    header = lambda user, d: {"order_id": 1, "user_id": user, "eval_set": "prior", "order_number": 1, "ingested_at": day(d)}
-    line = {"order_id": 1, "product_id": 5, "add_to_cart_order": 1, "reordered": 0, "ingested_at": day(1)}
-    write = lambda rows, schema, folder: spark.createDataFrame(
-        [tuple(r.get(f.name) for f in schema.fields) for r in rows], schema
-    ).write.mode("append").parquet(f"{state.root}/landing/{folder}")
-    write([header(1, 1)], ORDER_HEADERS, "headers")
-    st.ingest_headers(spark, f"{state.root}/landing/headers", state, with_stats=True)
-    write([line], ORDER_LINES, "lines")
-    st.ingest_lines(spark, f"{state.root}/landing/lines", state, with_stats=True)
-    assert [r.user_id for r in st.stored_user_stats(spark, state).collect()] == [1]
-    write([header(2, 2)], ORDER_HEADERS, "headers")
-    st.ingest_headers(spark, f"{state.root}/landing/headers", state, with_stats=True)
-    assert [(r.user_id, r.n_lines) for r in st.stored_user_stats(spark, state).collect()] == [(2, 1)]
-
-
-def test_merge_stopped_before_its_switch_changes_nothing(spark, monkeypatch):
-    table = run_dir(spark, "stopped_merge_test")
-    rows = lambda *r: spark.createDataFrame(r, "k long, v long")
-    latest = lambda df: df.groupBy("k").agg(F.max("v").alias("v"))
-    stored = lambda: sorted(tuple(r) for r in upsert.read_table(spark, table).select("k", "v").collect())
-    upsert.merge_by_key(spark, table, rows((1, 1), (2, 1)), "k", latest)
-
-    def stop(*_):
-        raise RuntimeError("stopped")
+def day(d):
+    return datetime.datetime(2024, 1, d)
 
-    with monkeypatch.context() as m:
-        m.setattr(upsert, "publish", stop)
-        with pytest.raises(RuntimeError):
-            upsert.merge_by_key(spark, table, rows((1, 5), (3, 1)), "k", latest)
-    assert stored() == [(1, 1), (2, 1)]
-    for _ in range(2):  # a replayed merge changes nothing more
-        upsert.merge_by_key(spark, table, rows((1, 5), (3, 1)), "k", latest)
-        assert stored() == [(1, 5), (2, 1), (3, 1)]
-
-
-def test_stop_between_merge_and_statistics(spark, monkeypatch):
-    state = st.HistoryState(run_dir(spark, "stopped_stats_test"))
-    at = datetime.datetime(2024, 1, 1)
-    header = lambda user, d: spark.createDataFrame(
-        [(1, user, "prior", 1, 0, 9, None, at + datetime.timedelta(d))], ORDER_HEADERS
-    )
-    spark.createDataFrame([(1, 5, 1, 0, at)], ORDER_LINES).write.parquet(f"{state.root}/landing")
-    st._header_batch(state, True)(header(1, 0), 0)
-    st.ingest_lines(spark, f"{state.root}/landing", state, with_stats=True)
-
-    def stop(*_):
+
+def header(order, user, d, number=1):
+    return (order, user, "prior", number, 0, 9, None, day(d))
+
+
+class Feeds:
+    """Landing folders for rows made up by a test, and the streams that follow them."""
+
+    def __init__(self, spark, name):
+        self.spark, self.state = spark, st.HistoryState(run_dir(spark, name))
+        self.headers, self.lines = (f"{self.state.root}/landing/{x}" for x in ("headers", "lines"))
+        self.land()
+
+    def land(self, headers=(), lines=()):
+        for rows, schema, folder in ((headers, ORDER_HEADERS, self.headers), (lines, ORDER_LINES, self.lines)):
+            self.spark.createDataFrame(list(rows), schema).write.mode("append").parquet(folder)
+
+    def stats(self):
+        st.ingest_user_stats(self.spark, self.headers, self.lines, self.state)
+        return sorted(tuple(r) for r in st.stored_user_stats(self.spark, self.state).collect())
+
+
+def test_statistics_follow_corrections_and_resends(spark):
+    feeds = Feeds(spark, "moved_order_test")
+    feeds.land([header(1, 1, 1), header(2, 1, 1, 2)], [(1, 5, 1, 0, day(1)), (2, 5, 1, 1, day(1)), (3, 5, 1, 1, day(1))])
+    assert feeds.stats() == [(1, 2, 2, 1, 2)]
+    feeds.land([header(1, 2, 2)], [(2, 5, 1, 1, day(3)), (2, 6, 2, None, day(3))])
+    assert feeds.stats() == [(1, 1, 2, 1, 2), (2, 1, 1, 0, 1)]
+    feeds.land([header(1, 1, 1), header(3, 2, 1, 7)])  # an old header again, and one that a line waited for
+    assert feeds.stats() == [(1, 1, 2, 1, 2), (2, 2, 2, 1, 7)]
+
+
+@pytest.mark.parametrize("written", [False, True])
+def test_statistics_after_a_stop(spark, monkeypatch, written):
+    feeds = Feeds(spark, "stopped_stats_test")
+    feeds.land([header(1, 1, 1)], [(1, 5, 1, 0, day(1))])
+    assert feeds.stats() == [(1, 1, 1, 0, 1)]
+    append = st.append_totals
+
+    def stop(*batch):
+        if written:
+            append(*batch)
         raise RuntimeError("stopped")
 
+    feeds.land([header(1, 2, 2)], [(1, 6, 2, 1, day(2))])
     with monkeypatch.context() as m:
-        m.setattr(st, "refresh_user_stats", stop)
-        with pytest.raises(RuntimeError):
-            st._header_batch(state, True)(header(2, 1), 1)
-    st._header_batch(state, True)(header(2, 1), 1)
-    assert [(r.user_id, r.n_lines) for r in st.stored_user_stats(spark, state).collect()] == [(2, 1)]
+        m.setattr(st, "append_totals", stop)
+        with pytest.raises(Exception, match="stopped"):
+            feeds.stats()
+    assert feeds.stats() == [(2, 1, 2, 1, 1)]
+
+
+def test_lines_wait_for_headers_and_repeat_nothing(spark):
+    feeds = Feeds(spark, "waiting_lines_test")
+    feeds.land([header(1, 1, 1)], [(1, 5, 1, 0, day(1)), (2, 5, 1, 1, day(1))])
+
+    def ingest():
+        st.ingest_headers(spark, feeds.headers, feeds.state)
+        st.ingest_lines(spark, feeds.lines, feeds.state)
+        headed = sorted((r.order_id, r.product_id, r.user_id) for r in st.headed_lines(spark, feeds.state).collect())
+        return headed, st.write_pending_report(spark, feeds.state).count()
+
+    assert ingest() == ([(1, 5, 1)], 1)
+    feeds.land([header(2, 3, 1), header(1, 4, 2)], [(1, 5, 1, 0, day(2))])
+    assert ingest() == ingest() == ([(1, 5, 4), (2, 5, 3)], 0)
