@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,17 +15,25 @@ from basketry.operators import metrics as mt
 from basketry.operators import profile as pf
 from basketry.operators import sampling as sp
 from basketry.plans.context import StudyData
+from basketry.session import cut_lineage
 
 LABEL = ds.REORDER_LABEL
 PAIR = ["user_id", "product_id"]
 LINE = ["order_id", "product_id", "add_to_cart_order"]
 
 
+def _drawn(rows: DataFrame, draw: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """A small sample of ``rows``, which are stored for the passes of the draw and then freed."""
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return cut_lineage(draw(rows))
+    finally:
+        rows.unpersist()
+
+
 def sample_rows(spark: SparkSession, data_dir: str, n: int = 5000, seed: int = 42) -> DataFrame:
-    clean = StudyData(spark, data_dir).clean.persist(StorageLevel.MEMORY_AND_DISK)
-    return sp.sample_rows(clean, n, seed, LINE).select(
-        *LINE, "days_since_prior_order", "order_number"
-    )
+    clean = StudyData(spark, data_dir).clean.select(*LINE, "days_since_prior_order", "order_number")
+    return _drawn(clean, lambda rows: sp.sample_rows(rows, n, seed, LINE))
 
 
 def downsample_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,8 +42,8 @@ def downsample_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def balanced_sample(spark: SparkSession, data_dir: str, n_total: int = 8000) -> DataFrame:
-    base = StudyData(spark, data_dir).reorder.persist(StorageLevel.MEMORY_AND_DISK)
-    return sp.balanced_sample(base, LABEL, PAIR, n_total, 42).select(*PAIR, LABEL)
+    labelled = StudyData(spark, data_dir).reorder.select(*PAIR, LABEL)
+    return _drawn(labelled, lambda rows: sp.balanced_sample(rows, LABEL, PAIR, n_total, 42).select(*PAIR, LABEL))
 
 
 def random_split(spark: SparkSession, data_dir: str) -> DataFrame:

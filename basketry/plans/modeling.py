@@ -462,11 +462,11 @@ def ordinal_encode(spark: SparkSession, data_dir: str) -> DataFrame:
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     s = StudyData(spark, data_dir)
     r = pp.Recipe.fit(_holdout_train(s), NEXT_NUMERIC, NEXT_CATEGORICAL, "dense")
-    return r.transform_array(s.next_holdout, ["user_id"]).join(
-        s.next_holdout.select("user_id", F.col(TARGET).alias("label")), "user_id"
-    )
+    rows = r.transform_array(s.next_holdout, ["user_id", F.col(TARGET).alias("label")])
+    return rows.select("user_id", "features", "label")
 
 
 def feature_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    r = pp.Recipe.fit(_holdout_train(StudyData(spark, data_dir)), NEXT_NUMERIC, NEXT_CATEGORICAL, "sparse_b")
+    r = pp.Recipe.fit(_holdout_train(StudyData(spark, data_dir)), [], NEXT_CATEGORICAL, "sparse_b")
+    r.num_cols = NEXT_NUMERIC  # their names need no medians or scales
     return spark.createDataFrame(list(enumerate(r.feature_names())), "position int, name string")
