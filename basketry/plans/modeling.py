@@ -407,6 +407,7 @@ def class_balanced_training_report(spark: SparkSession, data_dir: str) -> DataFr
 
 def column_roles(spark: SparkSession, data_dir: str) -> DataFrame:
     s = StudyData(spark, data_dir)
+    s.inputs = s.inputs.without_rows()
     rows = [("reorder", c, r) for c, r in pp.column_roles(s.reorder, LABEL)]
     rows += [("next_order", c, r) for c, r in pp.column_roles(s.next_order, TARGET, NEXT_CATEGORICAL)]
     return spark.createDataFrame(rows, "dataset string, column_name string, role string")

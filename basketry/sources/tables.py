@@ -57,6 +57,12 @@ class History:
             self._cache[name] = read_input(self.spark, self.data_dir, name)
         return self._cache[name]
 
+    def without_rows(self) -> History:
+        """The same tables, empty: enough to learn the columns and types of what follows from them."""
+        empty = History(self.spark, self.data_dir)
+        empty._cache = {name: self.spark.createDataFrame([], schema) for name, schema in INPUTS.items()}
+        return empty
+
     @property
     def aisles(self) -> DataFrame:
         return self._get("aisles")
