@@ -158,13 +158,17 @@ def reorder_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 FEATURE_TABLES = ["user_features", "product_features", "user_product_features"]
 
 
+#: Written names of the feature tables.
+FEATURE_TABLES = {
+    "user_features": "user_features",
+    "product_features": "product_features",
+    "pair_features": "user_product_features",
+}
+
+
 def write_feature_tables(s: StudyData, out_dir: str) -> DataFrame:
     """Write the three feature tables (overwriting) and report them from the written files."""
-    tables = {
-        "user_features": s.user_features,
-        "product_features": s.product_features,
-        "user_product_features": s.pair_features,
-    }
+    tables = {written: getattr(s, name) for name, written in FEATURE_TABLES.items()}
     for name, df in tables.items():
         df.write.mode("overwrite").parquet(f"{out_dir}/{name}")
     written = {name: s.spark.read.parquet(f"{out_dir}/{name}") for name in tables}
@@ -203,6 +207,9 @@ def export_study_datasets(s: StudyData, out_dir: str) -> DataFrame:
 
 def export_datasets(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     s = StudyData(spark, data_dir)
+    stored = run_dir(spark, "exported_tables")
+    for name in ("clean", *EXPORTS.values()):  # each is read several times
+        s.store(name, stored)
     return export_study_datasets(s, out_dir or run_dir(spark, "exports"))
 
 
