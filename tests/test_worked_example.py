@@ -5,6 +5,7 @@ import datetime
 import pytest
 
 from basketry.plans import history as hs
+from basketry.plans.study import DATA_STAGES, Study
 from basketry.session import run_dir
 from basketry.sources.schemas import INPUTS
 
@@ -96,3 +97,18 @@ def test_labelled_datasets(spark, folder):
     ]
     following = hs.build_next_order_dataset(spark, folder)
     assert table(following, "user_id", "order_dow", "order_hour_of_day", "target_days_to_next_order") == [(1, 0, 10, 7)]
+
+
+def test_study_builds_on_what_finished_stages_wrote(spark, folder):
+    study = Study(spark, folder, run_dir(spark, "worked_study_test"))
+    report = {r.stage: r.rows for r in study.run(DATA_STAGES[:5]).collect()}
+    tables = study.finished_tables()
+    for name, stage, job in (
+        ("reorder", "build_reorder_dataset", hs.build_reorder_dataset),
+        ("next_order", "build_next_order_dataset", hs.build_next_order_dataset),
+    ):
+        got, want = getattr(tables, name), job(spark, folder)
+        assert sorted(map(str, got.collect())) == sorted(map(str, want.select(*got.columns).collect()))
+        assert report[stage] == got.count() > 0
+    for name in ("clean", "user_features", "product_features", "pair_features", "reorder", "next_order"):
+        assert not [f for f in getattr(tables, name).inputFiles() if "order_products_prior" in f]
