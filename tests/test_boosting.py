@@ -93,3 +93,14 @@ def test_average_precision_equals_the_distributed_one(spark):
     want = mt.average_precision(mt.scored_rows(rows, "label", "score")).first()["average_precision"]
     assert bo.average_precision(label, score) == pytest.approx(want)
     assert bo.average_precision(np.zeros(3), np.ones(3)) == 0
+
+
+def test_growth_stops_when_watched_rows_gain_nothing(spark):
+    rng = np.random.default_rng(3)  # labels made up without any pattern
+    rows = [([float(x)], float(y), i % 4 == 0) for i, (x, y) in enumerate(zip(rng.random(600), rng.integers(0, 2, 600)))]
+    train = spark.createDataFrame(rows, "features array<double>, label double, held boolean").withColumn("fold", F.col("held").cast("int"))
+    edges = bo.bin_edges(train, 1)
+    setting = dict(max_iter=200, learning_rate=0.3, max_depth=None, min_samples_leaf=5, l2_regularization=0.0)
+    trees = bo.fit_trees(bo.pack(train, edges), edges, setting, bo.logistic, watched=1)
+    n, covered = trees.agg(F.count_distinct("tree"), F.max("cover")).first()
+    assert bo.PATIENCE < n < 100 and covered == 450

@@ -1,6 +1,7 @@
 """Nearest neighbours against direct distances."""
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -46,3 +47,10 @@ def test_far_groups_are_skipped(spark):
 def test_no_training_rows(spark):
     query = spark.createDataFrame([(1, [0.0])], QUERY)
     assert nb.knn_average(spark.createDataFrame([], TRAIN), query, 3, ["a", "b"], ["id"]).count() == 0
+
+
+def test_a_block_returns_only_rows_within_the_bound():
+    rows = pd.DataFrame({"id": range(100), "features": [[float(i)] for i in range(100)], "value": 1.0})
+    queries = pd.DataFrame({"id": [1, 2, 3], "features": [[10.2], [50.0], [-9.0]], "_bound": [1.0, np.inf, 5.0]})
+    found = nb._local_nearest(3, ["id"], ["id"])(queries, rows)
+    assert list(zip(found["q_id"], found["n_id"])) == [(1, 10), (1, 11), (2, 50), (2, 49), (2, 51)]
