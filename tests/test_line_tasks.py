@@ -27,3 +27,9 @@ def order_partitions(query, spark, folder) -> list[str]:
 def test_repurchase_cycles_keep_tasks_small(spark, small_dir, monkeypatch):
     monkeypatch.setattr(hi, "LINES_PER_TASK", 300)
     assert max(map(int, order_partitions(plans.repurchase_cycles, spark, small_dir))) > 20
+
+
+def test_approx_distinct_counts_joins_headers_without_another_exchange(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(hi, "LINES_PER_TASK", 300)
+    found = order_partitions(plans.approx_distinct_counts, spark, small_dir)
+    assert len(found) == 2 and len(set(found)) == 1 and int(found[0]) > 20
