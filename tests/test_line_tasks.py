@@ -33,3 +33,9 @@ def test_approx_distinct_counts_joins_headers_without_another_exchange(spark, sm
     monkeypatch.setattr(hi, "LINES_PER_TASK", 300)
     found = order_partitions(plans.approx_distinct_counts, spark, small_dir)
     assert len(found) == 2 and len(set(found)) == 1 and int(found[0]) > 20
+
+
+def test_seasonality_joins_headers_without_another_exchange(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(hi, "LINES_PER_TASK", 300)
+    found = order_partitions(plans.seasonality, spark, small_dir)
+    assert len(found) == 2 and len(set(found)) == 1 and int(found[0]) > 20
