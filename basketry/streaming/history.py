@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from basketry.functions.columns import nan_to_null
-from basketry.operators.history import current_headers
+from basketry.operators import history as hi
+from basketry.session import bounded_broadcast, stored
 from basketry.sources.schemas import HEADER_COLUMNS, LINE_KEY, ORDER_HEADERS, ORDER_LINES
 
 STREAM_LINE_COLUMNS = [
@@ -81,24 +82,35 @@ def ingest_lines(
 
 def current_header_table(spark: SparkSession, state: HistoryState) -> DataFrame:
     """One header per order, the latest that arrived."""
-    return current_headers(spark.read.schema(ORDER_HEADERS).parquet(state.headers)).select(*HEADER_COLUMNS)
+    return hi.current_headers(spark.read.schema(ORDER_HEADERS).parquet(state.headers)).select(*HEADER_COLUMNS)
 
 
-def distinct_lines(spark: SparkSession, state: HistoryState) -> DataFrame:
-    """The lines that arrived, re-sent ones once."""
-    return spark.read.schema(ORDER_LINES).parquet(state.lines).dropDuplicates(LINE_KEY)
+def arrived_lines(spark: SparkSession, state: HistoryState) -> DataFrame:
+    return spark.read.schema(ORDER_LINES).parquet(state.lines)
 
 
 def headed_lines(spark: SparkSession, state: HistoryState) -> DataFrame:
-    """Distinct lines joined to their current header (lines without one are held back)."""
-    hdr = current_header_table(spark, state).select("order_id", "user_id", "eval_set", "order_number")
-    return distinct_lines(spark, state).join(hdr, "order_id", "inner").select(*STREAM_LINE_COLUMNS)
+    """Distinct lines joined to their current header (lines without one are held back).
+
+    Lines are shuffled once, by order, both to find repeats and to meet their headers.
+    """
+    lines = arrived_lines(spark, state)
+    arrived = spark.read.schema(ORDER_HEADERS).parquet(state.headers)
+    hdr = hi.current_headers(hi.by_order(arrived, lines)).select("order_id", "user_id", "eval_set", "order_number")
+    return hi.distinct_lines(lines).join(hdr, "order_id", "inner").select(*STREAM_LINE_COLUMNS)
 
 
 def pending_lines(spark: SparkSession, state: HistoryState) -> DataFrame:
-    """Distinct lines whose order header has not arrived yet."""
+    """Distinct lines whose order header has not arrived yet.
+
+    The orders without a header are looked up first.  They are few, so the other lines are
+    left where they lie.
+    """
+    lines = arrived_lines(spark, state)
     headed = spark.read.schema(ORDER_HEADERS).parquet(state.headers).select("order_id")
-    return distinct_lines(spark, state).join(headed, "order_id", "left_anti")
+    waiting = stored(lines.select("order_id").distinct().join(headed, "order_id", "left_anti").withColumnRenamed("order_id", "_waits"))
+    of_waiting = F.col("order_id").eqNullSafe(F.col("_waits"))
+    return lines.join(bounded_broadcast(waiting, waiting.count()), of_waiting, "left_semi").dropDuplicates(LINE_KEY)
 
 
 def write_pending_report(spark: SparkSession, state: HistoryState) -> DataFrame:

@@ -77,3 +77,22 @@ def test_lines_wait_for_headers_and_repeat_nothing(spark):
     assert ingest() == ([(1, 5, 1)], 1)
     feeds.land([header(2, 3, 1), header(1, 4, 2)], [(1, 5, 1, 0, day(2))])
     assert ingest() == ingest() == ([(1, 5, 4), (2, 5, 3)], 0)
+
+
+def test_waiting_lines_are_those_without_a_header(spark):
+    feeds = Feeds(spark, "waiting_lines_test")  # orders and lines are made up for the test
+    line = (1, 5, 1, 0, day(1))
+    feeds.land([header(1, 1, 1), header(1, 2, 2)], [line, line, (2, 5, 1, 1, day(1)), (2, 5, 1, 1, day(1)), (None, 7, 1, 0, day(1))])
+    st.ingest_headers(spark, feeds.headers, feeds.state)
+    st.ingest_lines(spark, feeds.lines, feeds.state)
+    waiting = st.pending_lines(spark, feeds.state).select("order_id", "product_id").collect()
+    assert sorted(map(tuple, waiting), key=str) == [(2, 5), (None, 7)]
+    headed = st.headed_lines(spark, feeds.state)
+    assert [(r.order_id, r.user_id) for r in headed.collect()] == [(1, 2)]
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # only what the code itself broadcasts
+    try:
+        plan = st.headed_lines(spark, feeds.state)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert plan.count("- Exchange ") == 2  # lines and headers, once each
