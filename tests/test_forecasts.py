@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from basketry.operators import kernels as kn
 from basketry.operators import metrics as mt
@@ -35,6 +36,19 @@ def test_replay_knows_nothing_of_hidden_orders(spark):
     assert pick(3) == []
 
 
+def test_replay_writes_its_lines_by_column_and_only_what_it_needs(spark, small_dir, monkeypatch):
+    real, seen = fc.replayed_dataset, []
+
+    def watched(lines, step, catalog):
+        seen.append((bool(lines.inputFiles()), "aisle" in lines.columns))
+        return real(lines, step, catalog)
+
+    monkeypatch.setattr(fc, "replayed_dataset", watched)
+    monkeypatch.setattr(fc, "reorder_probabilities", lambda train, rows, keep: rows.select(*keep, F.lit(0.5).alias("score")))
+    assert {r.step: r.roc_auc for r in fc.backtest_reorders(spark, small_dir).collect()} == {1: 0.5, 2: 0.5, 3: 0.5}
+    assert seen == [(True, False)] * 4
+
+
 SCORES = [("m", 0.9, 1, 1), ("m", 0.8, 0, 1), ("m", 0.8, 1, None), ("m", 0.1, 0, None), ("n", -2.0, 1, 1), ("n", -3.0, 0, 1)]
 
 
